@@ -50,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate table feeds several branches of a job: it is computed once,
+    survives executor loss without recomputation, and keeps the query plan small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
