@@ -95,18 +95,23 @@ def path_alleles(steps: DataFrame, nodes: DataFrame, bounds: DataFrame) -> DataF
     labelled = running_aggregate(d, ["path_name"], "step_idx", F.when(F.col("is_b"), F.col("step_idx")), "pL", "max")
     interior = (labelled.filter(~F.col("is_b") & F.col("pL").isNotNull())
                 .join(nodes.select("node_id", "seq"), "node_id")
-                .select("path_name", "pL", "step_idx", spelled("seq", "is_rev").alias("s")))
+                .select("path_name", "pL", "step_idx", "node_id", "is_rev", spelled("seq", "is_rev").alias("s")))
     seqs = interior.groupBy("path_name", "pL").agg(
-        ordered_concat(F.collect_list(F.struct("step_idx", "s")), "step_idx", "s").alias("seq"))
+        ordered_concat(F.collect_list(F.struct("step_idx", "s")), "step_idx", "s").alias("seq"),
+        F.array_sort(F.collect_list(F.struct("step_idx", "node_id", "is_rev"))).alias("inner"))
+    empty = F.array().cast("array<struct<step_idx:bigint,node_id:bigint,is_rev:boolean>>")
     return (pairs.join(seqs, ["path_name", "pL"], "left")
-            .select("path_name", "genome", "haplotype", "contig", "L", "R", F.coalesce(F.col("seq"), F.lit("")).alias("seq")))
+            .select("path_name", "genome", "haplotype", "contig", "L", "R", F.coalesce(F.col("seq"), F.lit("")).alias("seq"),
+                    F.coalesce(F.col("inner"), empty).alias("inner")))
 
 
-def variant_sites(graph: Graph, reference: str = REFERENCE) -> tuple[DataFrame, DataFrame]:
+def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = False):
     """Sites with their alleles, and each path's allele.
 
     Returns ``alleles`` (site_id, contig, pos, allele_idx, seq, L, R) and ``calls`` (site_id,
-    path_name, genome, haplotype, contig, allele_idx) for every path that visits L then R.
+    path_name, genome, haplotype, contig, allele_idx) for every path that visits L then R. With
+    ``with_walks`` also ``allele_walks`` (site_id, allele_idx, walk): the steps from L to R that a
+    path carrying the allele takes (the first such path by name).
     """
     steps = materialize(oriented_steps(graph.walks))
     bounds = materialize(boundaries(steps, reference))
@@ -133,10 +138,18 @@ def variant_sites(graph: Graph, reference: str = REFERENCE) -> tuple[DataFrame,
         "allele_idx", F.when(prefixed, F.concat("l_base", "seq")).otherwise(F.col("seq")).alias("seq"),
         "L", "R", F.col("seq").alias("raw_seq"))
     alleles = materialize(alleles)
-    calls = per_path.join(alleles.select("contig", "L", "R", "site_id", "allele_idx", F.col("raw_seq").alias("seq")),
-                          ["contig", "L", "R", "seq"]).select(
-        "site_id", "path_name", "genome", "haplotype", "contig", "allele_idx")
-    return alleles.drop("raw_seq"), calls
+    carried = per_path.join(alleles.select("contig", "L", "R", "site_id", "allele_idx", F.col("raw_seq").alias("seq")),
+                            ["contig", "L", "R", "seq"])
+    calls = carried.select("site_id", "path_name", "genome", "haplotype", "contig", "allele_idx")
+    if not with_walks:
+        return alleles.drop("raw_seq"), calls
+    step = "struct<node_id:bigint,is_rev:boolean>"
+    walks = carried.groupBy("site_id", "allele_idx", "L", "R").agg(F.min_by("inner", "path_name").alias("inner")).select(
+        "site_id", "allele_idx",
+        F.concat(F.array(F.struct(F.col("L").alias("node_id"), F.lit(False).alias("is_rev")).cast(step)),
+                 F.transform("inner", lambda x: F.struct(x["node_id"].alias("node_id"), x["is_rev"].alias("is_rev")).cast(step)),
+                 F.array(F.struct(F.col("R").alias("node_id"), F.lit(False).alias("is_rev")).cast(step))).alias("walk"))
+    return alleles.drop("raw_seq"), calls, walks
 
 
 def genotype_grid(alleles: DataFrame, calls: DataFrame, walks: DataFrame, reference: str = REFERENCE) -> DataFrame:

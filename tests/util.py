@@ -15,12 +15,14 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     return v
