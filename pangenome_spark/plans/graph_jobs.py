@@ -232,3 +232,52 @@ reach(node_id, r) AS (
 comp AS (SELECT node_id, min(r) AS component FROM reach GROUP BY node_id)
 SELECT node_id, component, (count(*) OVER (PARTITION BY component))::BIGINT AS size FROM comp
 """
+
+
+def graph_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GFA 1.1 lines with their file order: record, line, then sort columns sec, s1, a, b, s2, c, d.
+
+    The header comes first, then segments by node id, links by their canonical tuple (+ before -)
+    and walks by sample, haplotype, contig and start.
+    """
+    g = graph_from_tables(spark, data_dir)
+
+    def orient(c: str):
+        return F.when(F.col(c), F.lit("-")).otherwise(F.lit("+"))
+
+    def keys(sec, s1=None, a=None, b=None, s2=None, c=None, d=None):
+        lit = F.lit(None)
+        return [F.lit(sec).alias("sec"), (s1 if s1 is not None else lit).cast("string").alias("s1"),
+                (a if a is not None else lit).cast("long").alias("a"), (b if b is not None else lit).cast("int").alias("b"),
+                (s2 if s2 is not None else lit).cast("string").alias("s2"), (c if c is not None else lit).cast("long").alias("c"),
+                (d if d is not None else lit).cast("int").alias("d")]
+
+    header = spark.range(1).select(F.lit("H").alias("record"), F.lit("H\tVN:Z:1.1").alias("line"), *keys(0))
+    segs = g.nodes.select(F.lit("S").alias("record"),
+                          F.concat_ws("\t", F.lit("S"), F.col("node_id").cast("string"), "seq").alias("line"),
+                          *keys(1, a=F.col("node_id")))
+    links = G.canonical_links(g.links).select(
+        F.lit("L").alias("record"),
+        F.concat_ws("\t", F.lit("L"), F.col("src").cast("string"), orient("src_rev"), F.col("dst").cast("string"),
+                    orient("dst_rev"), F.lit("0M")).alias("line"),
+        *keys(2, a=F.col("src"), b=F.col("src_rev"), c=F.col("dst"), d=F.col("dst_rev")))
+    walks = g.walks.select(
+        F.lit("W").alias("record"),
+        F.concat_ws("\t", F.lit("W"), "genome", F.col("haplotype").cast("string"), "contig", F.col("seq_start").cast("string"),
+                    F.col("seq_end").cast("string"), "walk").alias("line"),
+        *keys(3, s1=F.col("genome"), b=F.col("haplotype"), s2=F.col("contig"), c=F.col("seq_start")))
+    return header.unionByName(segs).unionByName(links).unionByName(walks)
+
+
+GFA_ORDER = ("sec", "s1", "a", "b", "s2", "c", "d")
+
+
+def write_graph_gfa(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the graph as one GFA 1.1 text file in the stated line order."""
+    from pangenome_spark.sinks.text import write_lines
+    write_lines(graph_text_lines(spark, data_dir), path, GFA_ORDER)
+
+
+def export_graph_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph as GFA 1.1 lines: header, segments, distinct canonical links, walks."""
+    return graph_text_lines(spark, data_dir).select("record", "line")

@@ -57,3 +57,17 @@ def test_path_tiles_rebuild_assemblies(spark, sf_dir):
     assembled = {k: "".join(s for _, s in sorted(v)) for k, v in contigs.items()}
     for name, seq in spelled.items():
         assert assembled[name] == seq
+
+
+def test_gfa_round_trip(spark, tmp_path):
+    """Writing the golden graph as GFA text and reading it back gives the same graph."""
+    from pangenome_spark.sources.gfa import read_gfa
+    d = golden_graph_dir(tmp_path)
+    out = str(tmp_path / "gfa")
+    J.write_graph_gfa(spark, d, out)
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert lines[0] == "H\tVN:Z:1.1" and lines[1] == "S\t1\tACGA" and lines[-1].startswith("W\talt2")
+    g = read_gfa(spark, out)
+    assert sorted(tuple(r) for r in g.nodes.collect()) == sorted(
+        tuple(r) for r in spark.read.parquet(f"{d}/gfa_segments.parquet").selectExpr("node_id", "seq", "length(seq)").collect())
+    assert g.walks.count() == 3 and g.links.count() == 12
