@@ -123,7 +123,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
         new_edges = small.filter(F.col("u") != F.col("v")).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
         new_edges = new_edges.checkpoint()
-        changed = new_edges.exceptAll(edges).limit(1).count() + edges.exceptAll(new_edges).limit(1).count()
+        diff = (new_edges.withColumn("in_new", F.lit(True))
+                .join(edges.withColumn("in_old", F.lit(True)), ["u", "v"], "full_outer")
+                .filter(F.col("in_new").isNull() | F.col("in_old").isNull()))
+        changed = diff.limit(1).count()
         edges = new_edges
         if changed == 0:
             break
