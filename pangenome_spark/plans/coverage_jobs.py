@@ -81,7 +81,7 @@ def gene_depth_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = unique_features(read_table(spark, data_dir, "gff_lines")).filter(F.size("parents") == 0)
     src = g.walks.filter((F.col("genome") == S.REFERENCE) & (F.col("haplotype") == 0))
     pieces = feature_pieces(genes, step_offsets(walk_steps(src), g.nodes))
-    placed = pieces.select("line_no", "feature_id", "node_id", "node_start", "node_end", "f_start", "f_end").distinct()
+    placed = pieces.select("line_no", "feature_id", "step_idx", "node_id", "node_start", "node_end", "f_start", "f_end")
     runs = V.base_coverage(aln, g.nodes)
     ov = placed.join(runs, "node_id").withColumn(
         "ov", F.least("node_end", "end") - F.greatest("node_start", "start")).filter(F.col("ov") > 0)
