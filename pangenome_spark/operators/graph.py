@@ -98,19 +98,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
     Alternating large-star and small-star rounds (Kiveris et al., 2014) converge in a
     logarithmic number of rounds even on long chains, unlike label propagation, whose rounds grow
     with the graph's diameter. Each round is a group-by and a join; the edge table is
-    checkpointed to the shared checkpoint folder to keep the lineage short.
+    written to the shared checkpoint folder each round to keep the lineage short.
     """
-    from pangenome_spark.session import checkpoint_root
+    from pangenome_spark.session import materialize
 
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     ids = nodes.select("node_id").distinct()
     raw = links.select(F.col("from_id").alias("u"), F.col("to_id").alias("v"))
     raw = (raw.join(ids.withColumnRenamed("node_id", "u"), "u", "left_semi")
            .join(ids.withColumnRenamed("node_id", "v"), "v", "left_semi"))
     edges = (raw.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
              .filter(F.col("u") != F.col("v")).distinct())
-    edges = edges.checkpoint()
+    edges = materialize(edges, "components")
     for _ in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -122,7 +120,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
                  .unionByName(m2.select("u", F.col("m").alias("v"))))
         new_edges = small.filter(F.col("u") != F.col("v")).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        new_edges = new_edges.checkpoint()
+        new_edges = materialize(new_edges, "components")
         diff = (new_edges.withColumn("in_new", F.lit(True))
                 .join(edges.withColumn("in_old", F.lit(True)), ["u", "v"], "full_outer")
                 .filter(F.col("in_new").isNull() | F.col("in_old").isNull()))

@@ -52,11 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written copy.
 
-    Used where one intermediate table feeds several branches of a job: it is computed once,
-    survives executor loss without recomputation, and keeps the query plan small.
+    Used where one intermediate table feeds several branches of a job: it is computed once (an
+    eager ``checkpoint()`` computes it twice unless cached), survives executor loss without
+    recomputation, keeps the query plan small, and gives adaptive execution real file sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
