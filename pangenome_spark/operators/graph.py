@@ -97,10 +97,23 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) converge in a
     logarithmic number of rounds even on long chains, unlike label propagation, whose rounds grow
-    with the graph's diameter. Each round is a group-by and a join; the edge table is
-    written to the shared checkpoint folder each round to keep the lineage short.
+    with the graph's diameter. Each round is a group-by and a join. The round's edge table is
+    cached, summarised by an order-independent signature (edge count and summed edge hash; equal
+    signatures on consecutive rounds mean the edge set stopped changing) and written to the shared
+    checkpoint folder to keep the lineage short.
     """
-    from pangenome_spark.session import materialize
+    from pyspark import StorageLevel
+
+    from pangenome_spark.session import checkpoint_root
+
+    checkpoint_root(nodes.sparkSession)
+
+    def settle(df: DataFrame):
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        sig = cached.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).collect()[0]
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved, (sig[0], sig[1])
 
     ids = nodes.select("node_id").distinct()
     raw = links.select(F.col("from_id").alias("u"), F.col("to_id").alias("v"))
@@ -108,7 +121,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
            .join(ids.withColumnRenamed("node_id", "v"), "v", "left_semi"))
     edges = (raw.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
              .filter(F.col("u") != F.col("v")).distinct())
-    edges = materialize(edges, "components")
+    edges, sig = settle(edges)
     for _ in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -120,14 +133,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
                  .unionByName(m2.select("u", F.col("m").alias("v"))))
         new_edges = small.filter(F.col("u") != F.col("v")).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        new_edges = materialize(new_edges, "components")
-        diff = (new_edges.withColumn("in_new", F.lit(True))
-                .join(edges.withColumn("in_old", F.lit(True)), ["u", "v"], "full_outer")
-                .filter(F.col("in_new").isNull() | F.col("in_old").isNull()))
-        changed = diff.limit(1).count()
-        edges = new_edges
-        if changed == 0:
+        edges, new_sig = settle(new_edges)
+        if new_sig == sig:
             break
+        sig = new_sig
     star = edges.groupBy("u").agg(F.min("v").alias("component"))
     labelled = (ids.join(star.withColumnRenamed("u", "node_id"), "node_id", "left")
                 .select("node_id", F.coalesce(F.col("component"), F.col("node_id")).alias("component")))

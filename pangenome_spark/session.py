@@ -53,13 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df, name: str = "stage"):
-    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written copy.
+    """Compute ``df`` once, save it under the shared checkpoint folder and continue from the saved copy.
 
-    Used where one intermediate table feeds several branches of a job: it is computed once (an
-    eager ``checkpoint()`` computes it twice unless cached), survives executor loss without
-    recomputation, keeps the query plan small, and gives adaptive execution real file sizes.
+    Used where one intermediate table feeds several branches of a job: it survives executor loss
+    without recomputation and keeps the query plan small. The frame is cached while the checkpoint
+    is written, because an eager ``checkpoint()`` would otherwise compute it a second time.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
