@@ -29,12 +29,33 @@ def test_golden_counts_and_vcf(spark, tmp_path):
 
 
 def test_alleles_rebuild_paths(spark, sf_dir):
-    """Every path's alleles, put into the reference at their sites, respell that path between the
-    first and last site it crosses (no nested or overlapping sites on these tables)."""
-    sites = rows_of(J.variant_sites(spark, sf_dir))
-    assert len({r[0] for r in sites}) > 0
-    per_site = {}
-    for site_id, contig, pos, idx, seq in sites:
-        per_site.setdefault(site_id, {})[idx] = seq
-    assert all(0 in v and len(v) >= 2 for v in per_site.values())
-    assert all(len(set(v.values())) == len(v) for v in per_site.values())
+    """Every haplotype with an allele at every site is rebuilt exactly by putting its alleles into the
+    reference sequence at the sites' positions."""
+    from pangenome_spark.plans.graph_jobs import path_sequences
+    seqs = {}
+    for name, start, seq in rows_of(path_sequences(spark, sf_dir)):
+        seqs.setdefault(name, []).append((start, seq))
+    seqs = {k: "".join(s for _, s in sorted(v)) for k, v in seqs.items()}
+    alleles = {}
+    for site_id, contig, pos, idx, seq in rows_of(J.variant_sites(spark, sf_dir)):
+        alleles.setdefault(site_id, {"contig": contig, "pos": pos, "seqs": {}})["seqs"][idx] = seq
+    calls = {}
+    for site_id, path, genome, hap, idx in rows_of(J.graph_genotypes(spark, sf_dir)):
+        calls.setdefault(path, {})[site_id] = idx
+    checked = 0
+    for path, per_site in calls.items():
+        if any(v is None for v in per_site.values()):
+            continue
+        contig = path.split("#")[2]
+        ref = seqs[f"HR1#0#{contig}"]
+        out, cursor = [], 0
+        for site_id in sorted(per_site, key=lambda s: alleles[s]["pos"]):
+            a = alleles[site_id]
+            start = a["pos"] - 1
+            out.append(ref[cursor:start])
+            out.append(a["seqs"][per_site[site_id]])
+            cursor = start + len(a["seqs"][0])
+        out.append(ref[cursor:])
+        assert "".join(out) == seqs[path], path
+        checked += 1
+    assert checked >= 3
