@@ -5,7 +5,14 @@ from pangenome_spark.operators import samples as SM
 from pangenome_spark.plans import sample_jobs as J
 from pangenome_spark.sources.fastq import fastq_records, quarantined_records, reads_from_records
 from pangenome_spark.sources.sheet import SampleSheetError, sheet_rows
-from tests.util import rows_of, write_tables
+from tests.conftest import duck_for
+from tests.util import assert_same_rows, duck_rows, rows_of, write_tables
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_discovery_matches_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same_rows(rows_of(J.discover_samples(spark, d)), duck_rows(duck_for(d), J.DISCOVER_SAMPLES_SQL))
 
 TREE = ["a/A_1_clean.fq.gz", "a/A_2_clean.fq.gz", "a/A.fq", "a/B_1_clean.fq.gz", "b/B_2_clean.fq.gz",
         "a/C.clean.fq.gz", "a/D.clean.fq", "a/E.fastq", "a-b/E.fastq.gz", "a/F_1_clean.fq.gz", "a/F_2_clean.fq.gz",
