@@ -88,8 +88,9 @@ def gene_depth_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     per = ov.groupBy("line_no", "sample_id").agg(F.sum(F.col("ov") * F.col("depth")).alias("dsum"),
                                                  F.sum("ov").alias("covered"))
     names = F.array(*[F.lit(s) for s in _samples(aln)])
-    grid = (placed.groupBy("line_no", "feature_id").agg(F.first("f_start").alias("s"), F.first("f_end").alias("e"))
-            .withColumn("sample_id", F.explode(names)))
+    on_path = genes.join(src.select("contig").distinct(), "contig", "left_semi")
+    grid = (on_path.select("line_no", "feature_id", F.col("start").alias("s"), F.col("end").alias("e"))
+            .filter(F.col("e") > F.col("s")).withColumn("sample_id", F.explode(names)))
     d = grid.join(per, ["line_no", "sample_id"], "left")
     length = F.col("e") - F.col("s")
     return d.select("line_no", "feature_id", "sample_id",
@@ -284,6 +285,30 @@ SELECT sample_id, count(*)::BIGINT AS alignments, count(walk)::BIGINT AS mapped,
 FROM a GROUP BY sample_id
 """
 
+REF_STEPS_CTE = """
+rw AS (SELECT seq_id AS contig, regexp_extract_all(walk, '[<>][0-9]+') AS t FROM gfa_walks WHERE sample = 'HR1' AND hap = 0),
+rs AS (SELECT contig, i - 1 AS step_idx, CAST(substr(tok, 2) AS BIGINT) AS node_id, substr(tok, 1, 1) = '<' AS is_rev
+       FROM (SELECT *, unnest(t) AS tok, generate_subscripts(t, 1) AS i FROM rw)),
+ro AS (SELECT rs.*, n.len, coalesce(sum(n.len) OVER (PARTITION BY contig ORDER BY step_idx
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
+       FROM rs JOIN nodes n USING (node_id)),
+samples AS (SELECT DISTINCT sample_id FROM read_alignments)
+"""
+
+WINDOW_DEPTH_SQL = f"""
+WITH {PER_BASE_DEPTH_CTE}, {REF_STEPS_CTE},
+plen AS (SELECT contig, sum(len) AS L FROM ro GROUP BY contig),
+win AS (SELECT contig, L, unnest(range(0, CAST(ceil(L / 10000.0) AS BIGINT))) AS w FROM plen WHERE L > 0),
+pb AS (SELECT d.sample_id, ro.contig, CASE WHEN ro.is_rev THEN ro.o + ro.len - 1 - d.nb ELSE ro.o + d.nb END AS p, d.d
+       FROM ro JOIN depth d ON d.node_id = ro.node_id),
+agg AS (SELECT sample_id, contig, p // 10000 AS w, sum(d) AS s, count(*) AS c FROM pb GROUP BY ALL)
+SELECT s.sample_id, win.contig, (win.w * 10000)::BIGINT AS window_start,
+       least(win.L, (win.w + 1) * 10000)::BIGINT AS window_end,
+       coalesce(agg.s, 0) / (least(win.L, (win.w + 1) * 10000) - win.w * 10000) AS mean_depth,
+       coalesce(agg.c, 0)::BIGINT AS covered
+FROM win CROSS JOIN samples s LEFT JOIN agg ON agg.sample_id = s.sample_id AND agg.contig = win.contig AND agg.w = win.w
+"""
+
 DEDUP_ALIGNMENTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM read_alignments),
 r AS (SELECT *, row_number() OVER (PARTITION BY sample_id, read_name, mate

@@ -4,6 +4,7 @@ import pytest
 
 from pangenome_spark.operators import calling as C
 from pangenome_spark.operators import coverage as V
+from pangenome_spark.plans.annotation_jobs import GENE_DEPTH_SQL
 from pangenome_spark.plans import coverage_jobs as J
 from tests.conftest import duck_for
 from tests.util import assert_same_rows, duck_rows, golden_graph_dir, rows_of, write_tables
@@ -15,6 +16,8 @@ ORACLES = [
     (J.edge_coverage, J.EDGE_COVERAGE_SQL),
     (J.mapping_summary, J.MAPPING_SUMMARY_SQL),
     (J.dedup_alignments, J.DEDUP_ALIGNMENTS_SQL),
+    (J.reference_window_depth, J.WINDOW_DEPTH_SQL),
+    (J.gene_depth_per_sample, GENE_DEPTH_SQL),
 ]
 
 
