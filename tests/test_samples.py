@@ -9,10 +9,15 @@ from tests.conftest import duck_for
 from tests.util import assert_same_rows, duck_rows, rows_of, write_tables
 
 
+ORACLES = [(J.discover_samples, J.DISCOVER_SAMPLES_SQL), (J.ingest_reads, J.INGEST_READS_SQL),
+           (J.read_qc_summary, J.READ_QC_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_discovery_matches_sql(spark, sf_dir, odd_dir, which):
+def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
-    assert_same_rows(rows_of(J.discover_samples(spark, d)), duck_rows(duck_for(d), J.DISCOVER_SAMPLES_SQL))
+    assert_same_rows(rows_of(job(spark, d)), duck_rows(duck_for(d), sql))
 
 TREE = ["a/A_1_clean.fq.gz", "a/A_2_clean.fq.gz", "a/A.fq", "a/B_1_clean.fq.gz", "b/B_2_clean.fq.gz",
         "a/C.clean.fq.gz", "a/D.clean.fq", "a/E.fastq", "a-b/E.fastq.gz", "a/F_1_clean.fq.gz", "a/F_2_clean.fq.gz",
