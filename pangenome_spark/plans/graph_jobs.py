@@ -281,3 +281,25 @@ def write_graph_gfa(spark: SparkSession, data_dir: str, path: str) -> None:
 def export_graph_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph as GFA 1.1 lines: header, segments, distinct canonical links, walks."""
     return graph_text_lines(spark, data_dir).select("record", "line")
+
+
+VALIDATE_SQL = f"""
+WITH {WALK_STEPS_CTE}, {CANONICAL_LINKS_CTE},
+pairs AS (
+  SELECT a.path_name, a.step_idx,
+         least({{'src': a.node_id, 'src_rev': a.is_rev, 'dst': b.node_id, 'dst_rev': b.is_rev}},
+               {{'src': b.node_id, 'src_rev': NOT b.is_rev, 'dst': a.node_id, 'dst_rev': NOT a.is_rev}}) AS e
+  FROM steps a JOIN steps b ON a.path_name = b.path_name AND b.step_idx = a.step_idx + 1),
+spelled AS (SELECT path_name, coalesce(sum(len), 0) AS s FROM steps LEFT JOIN nodes USING (node_id) GROUP BY path_name)
+SELECT 'missing_node' AS kind, path_name, step_idx, NULL::BIGINT AS node_id FROM steps
+  WHERE node_id NOT IN (SELECT node_id FROM nodes)
+UNION ALL
+SELECT 'missing_edge', path_name, step_idx, NULL FROM pairs WHERE e NOT IN (SELECT e FROM links)
+UNION ALL
+SELECT 'bad_length', w.path_name, NULL, NULL FROM walks w LEFT JOIN spelled s USING (path_name)
+  WHERE coalesce(s.s, 0) <> w.seq_end - w.seq_start
+UNION ALL
+SELECT 'unused_node', NULL, NULL, node_id FROM nodes WHERE node_id NOT IN (SELECT node_id FROM steps)
+UNION ALL
+SELECT 'unused_edge', NULL, NULL, least(e.src, e.dst) FROM links WHERE e NOT IN (SELECT e FROM pairs)
+"""

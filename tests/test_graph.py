@@ -16,6 +16,7 @@ ORACLES = [
     (J.genome_pair_shared_bases, J.GENOME_PAIRS_SQL),
     (J.pangenome_growth, J.GROWTH_SQL),
     (J.graph_components, J.COMPONENTS_SQL),
+    (J.validate_graph, J.VALIDATE_SQL),
 ]
 
 
