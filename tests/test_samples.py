@@ -10,7 +10,8 @@ from tests.util import assert_same_rows, duck_rows, rows_of, write_tables
 
 
 ORACLES = [(J.discover_samples, J.DISCOVER_SAMPLES_SQL), (J.ingest_reads, J.INGEST_READS_SQL),
-           (J.read_qc_summary, J.READ_QC_SQL)]
+           (J.read_qc_summary, J.READ_QC_SQL), (J.load_sample_sheet, J.SHEET_SQL),
+           (J.sample_run_status, J.RUN_STATUS_SQL), (J.merge_sample_registry, J.REGISTRY_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
