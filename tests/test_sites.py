@@ -1,3 +1,5 @@
+import pytest
+
 from pangenome_spark.plans import sites_jobs as J
 from tests.util import golden_graph_dir, rows_of
 
@@ -28,10 +30,12 @@ def test_golden_counts_and_vcf(spark, tmp_path):
                          "chrI\t17\t>6>8\tAG\tAGAG\t.\t.\t.\tGT\t0\t1"]
 
 
-def test_alleles_rebuild_paths(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_alleles_rebuild_paths(spark, sf_dir, odd_dir, which):
     """Every haplotype with an allele at every site is rebuilt exactly by putting its alleles into the
     reference sequence at the sites' positions."""
     from pangenome_spark.plans.graph_jobs import path_sequences
+    sf_dir = sf_dir if which == "sf" else odd_dir
     seqs = {}
     for name, start, seq in rows_of(path_sequences(spark, sf_dir)):
         seqs.setdefault(name, []).append((start, seq))
