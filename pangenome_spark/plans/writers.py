@@ -81,3 +81,39 @@ def write_reads(spark: SparkSession, data_dir: str, out: str) -> None:
 
 def sheet_sample_count(spark: SparkSession, data_dir: str) -> int:
     return sheet_samples(read_table(spark, data_dir, "sheet_lines")).count()
+
+
+def upsert_cohort(spark: SparkSession, data_dir: str, out: str, samples: list[str] | None = None) -> None:
+    """Write the cohort genotype rows of ``samples`` (all when None) partitioned by sample,
+    replacing only those samples' partitions; other samples' rows stay as stored."""
+    rows = coverage_jobs.cohort_genotype_matrix(spark, data_dir)
+    if samples is not None:
+        rows = rows.filter(F.col("sample_id").isin(list(samples)))
+    write_by_sample(rows, out)
+
+
+def upsert_registry(spark: SparkSession, data_dir: str, registry: str) -> int:
+    """Merge the sheet and discovered samples into the stored registry, inserting new IDs only.
+
+    Each merge writes a new version folder (``version=N``); readers use the latest. Returns the
+    version written, or the current one when nothing was new.
+    """
+    from pangenome_spark.operators import samples as SM
+
+    incoming = sample_jobs.merge_sample_registry(spark, data_dir)
+    current, version = latest_registry(spark, registry)
+    merged = SM.merge_into(current, incoming)
+    if current is not None and merged.join(current, "sample_id", "left_anti").limit(1).count() == 0:
+        return version
+    merged.write.mode("errorifexists").parquet(f"{registry}/version={version + 1}")
+    return version + 1
+
+
+def latest_registry(spark: SparkSession, registry: str):
+    """The newest stored registry version and its number (None and 0 when there is none)."""
+    try:
+        stored = spark.read.parquet(registry)
+    except Exception:
+        return None, 0
+    version = stored.agg(F.max("version")).collect()[0][0]
+    return stored.filter(F.col("version") == version).drop("version"), int(version)

@@ -56,3 +56,27 @@ def test_vcfs(spark, sf_dir, tmp_path):
     assert any(f.startswith("sample_id=") for f in folders)
     one = read_text(f"{out}/{[f for f in folders if f.startswith('sample_id=')][0]}")
     assert one[0] == "##fileformat=VCFv4.2" and one[[i for i, x in enumerate(one) if x.startswith("#CHROM")][0]].count("\t") == 9
+
+
+def test_cohort_upsert_replaces_only_recalled(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path / "cohort")
+    W.upsert_cohort(spark, sf_dir, out)
+    stored = spark.read.parquet(out)
+    names = sorted(r[0] for r in stored.select("sample_id").distinct().collect())
+    total = stored.count()
+    first = stored.filter(F.col("sample_id") == names[0]).count()
+    untouched = sorted(os.listdir(f"{out}/sample_id={names[1]}"))
+    W.upsert_cohort(spark, sf_dir, out, samples=[names[0]])
+    assert sorted(os.listdir(f"{out}/sample_id={names[1]}")) == untouched
+    again = spark.read.parquet(out)
+    assert again.count() == total
+    assert again.filter(F.col("sample_id") == names[0]).count() == first
+
+
+def test_registry_upsert_is_idempotent(spark, sf_dir, tmp_path):
+    reg = str(tmp_path / "registry")
+    assert W.upsert_registry(spark, sf_dir, reg) == 1
+    assert W.upsert_registry(spark, sf_dir, reg) == 1
+    current, version = W.latest_registry(spark, reg)
+    assert version == 1 and current.count() == current.select("sample_id").distinct().count()
