@@ -221,6 +221,21 @@ def _texts_by_class(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(classes, "class long, text string")
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each component, and of rows without words every different one.
+
+    Rows are told apart by a hash of id and text, so ids may be missing or repeat.
+    """
+    key = "near_duplicate_key"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = save(near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent), "components")
+    rows = found.groupBy(F.col("doc_id").alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("first"))
+    rows = save(rows.filter((F.col("rows") > 1) | (F.col(key) != F.col("first"))), "copies")
+    single = match_keys(keyed, rows.select(key), key, "left_anti")
+    repeated = match_keys(keyed, save(rows.filter(F.col(key) == F.col("first")).select(key), "repeated"), key).dropDuplicates([key])
+    return single.union(repeated.select(single.columns)).select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
