@@ -34,11 +34,11 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mister", "Herr", "Frau", "Monsieur", "Mada
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBERS = re.compile("|".join((
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+)",
-    r"""(?P<secret>(?<![\w])(?:[0-9a-fA-F]{32,}(?!\w)|(?<=[=:])[^\s"'=]{12,}|(?<=[=:] )[\w+/.-]{16,}|(?<=[=:]["'])[^\s"']{8,}"""
-    r"""|(?<=[=:] ["'])[^\s"']{8,}))""",
-    rf"(?P<address>(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d))",
+    r"(?P<secret>(?<!\w)[0-9a-fA-F]{32,}(?!\w))",
+    r"""(?i:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?(?P<assigned>(?=[^\s"']*\d)[^\s"']{8,})""",
+    rf"(?P<address>(?<![\w.])(?<!ersion )(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d))",
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))",
-    r"(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))",
+    r"(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))",
 )))
 _NAMES = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.?\s(?P<name>[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+){{0,2}})")
 _HAS_NUMBER = re.compile(r"[@\d]")
@@ -148,7 +148,7 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the private strings of a text, in order and without overlap."""
     found = []
     if _HAS_NUMBER.search(text):
-        found += [(m.lastgroup, *m.span()) for m in _NUMBERS.finditer(text)]
+        found += [("secret" if m.lastgroup == "assigned" else m.lastgroup, *m.span(m.lastgroup)) for m in _NUMBERS.finditer(text)]
     if any(title in text for title in TITLES):
         found += [("name", *m.span("name")) for m in _NAMES.finditer(text)]
     out: list[tuple[str, int, int]] = []
