@@ -64,6 +64,33 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(_BYTE_CODE[raw], starts, ends), starts
 
 
+#: Kinds of bytes between which a word may be cut: 1 letter, 2 punctuation, 3 white space, 0 anything else.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[[*range(65, 91), *range(97, 123)]] = 1
+_KIND[list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')] = 2
+_KIND[_SPACE] = 3
+
+
+def code_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of words that are also cut between letters and punctuation.
+
+    Only ASCII and Latin-1 letters count as letters; other characters, digits and apostrophes stay with
+    their neighbours.
+    """
+    raw = np.frombuffer(data, dtype=np.uint8)
+    kind = np.full(len(raw) + 2, 3, dtype=np.uint8)
+    kind[1:-1] = _KIND[raw]
+    lead = np.flatnonzero(raw[:-1] == 0xC3)
+    lead = lead[(raw[lead + 1] != 0x97) & (raw[lead + 1] != 0xB7)]
+    kind[lead + 1] = kind[lead + 2] = 1
+    left, right = kind[:-1], kind[1:]
+    space = kind == 3
+    cut = left * right == 2
+    starts = np.flatnonzero(~space[1:] & (space[:-1] | cut))
+    ends = np.flatnonzero(~space[:-1] & (space[1:] | cut))
+    return hash_runs(_BYTE_CODE[raw], starts, ends), starts, ends
+
+
 def _cut(data: bytes) -> Iterator[bytes]:
     """Pieces of about one chunk, cut at white space where there is any."""
     at = 0
