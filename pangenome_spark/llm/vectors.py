@@ -69,6 +69,8 @@ def search(vectors: DataFrame, queries: DataFrame, one: Search, k: int, kind: st
         found: dict[bytes, list[Best]] = {}
         for batch in batches:
             for row in batch.to_pylist():
+                if row["size"] != row["query_size"]:
+                    continue
                 ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
                 points, asked = (np.frombuffer(row[c]).reshape(len(i), -1) for c, i in (("vectors", ids), ("query_vectors", query_ids)))
                 so_far = found.get(row["query_ids"]) or [(np.empty(0), np.empty(0, dtype=np.int64))] * len(query_ids)
@@ -80,10 +82,10 @@ def search(vectors: DataFrame, queries: DataFrame, one: Search, k: int, kind: st
                 names=["query_id", "vec_id", "score"])
 
     kinds = {"long": pa.int64(), "double": pa.float64()}
-    asked = _blocks(queries, QUERY_ROWS).select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    shards = _blocks(vectors, SHARD_ROWS).withColumnRenamed("size", "own")
-    near = shards.crossJoin(asked).filter("own = size").select("ids", "vectors", "query_ids", "query_vectors").mapInArrow(
-        run, f"query_id long, vec_id long, score {kind}")
+    asked = _blocks(queries, QUERY_ROWS)
+    asked = asked.select([F.col(c).alias(f"query_{c}") for c in asked.columns])
+    # sizes are compared in the task: a join on them would send everything to one
+    near = _blocks(vectors, SHARD_ROWS).crossJoin(asked).mapInArrow(run, f"query_id long, vec_id long, score {kind}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

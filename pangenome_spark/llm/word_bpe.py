@@ -31,6 +31,8 @@ from pangenome_spark.sources.tables import read_table
 
 #: More than the distinct words of one chunk of text.
 TABLE_WORDS = 1 << 21
+#: Documents encoded or decoded together.
+SLICE_ROWS = 500
 VOCABULARY = "word_bpe_49k.json"
 _SPECIAL = re.compile(r"oftext\|>", re.IGNORECASE)
 
@@ -51,7 +53,7 @@ class WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.rows = np.zeros(4 * TABLE_WORDS, dtype=np.uint64), np.zeros(4 * TABLE_WORDS, dtype=np.int32)
+        self.keys, self.rows = np.zeros(2 * TABLE_WORDS, dtype=np.uint64), np.zeros(2 * TABLE_WORDS, dtype=np.int32)
         self.starts, self.words = np.zeros(TABLE_WORDS + 1, dtype=np.int64), 0
         self.ids = np.empty(0, dtype=np.uint32)
 
@@ -151,7 +153,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer_dir)
         for batch in batches:
-            for part in (batch.slice(k, 2000) for k in range(0, batch.num_rows, 2000)):
+            for part in (batch.slice(k, SLICE_ROWS) for k in range(0, batch.num_rows, SLICE_ROWS)):
                 ids = pa.array([x.view(np.int32) for x in table.encode(part.column(1).to_pylist())], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["doc_id", "ids"])
 
@@ -165,8 +167,9 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str) -> DataFrame:
         tokenizer = load_tokenizer(tokenizer_dir)
         piece = [tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())].__getitem__
         for batch in batches:
-            texts = [" ".join(map(piece, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for part in (batch.slice(k, SLICE_ROWS) for k in range(0, batch.num_rows, SLICE_ROWS)):
+                texts = pa.array([" ".join(map(piece, ids.values.to_numpy().tolist())) for ids in part.column(1)], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
