@@ -92,7 +92,7 @@ def validate(graph: Graph, steps: DataFrame) -> DataFrame:
     return missing_node.unionByName(missing_edge).unionByName(bad_length).unionByName(unused_node).unionByName(unused_edge)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Weakly connected components: node_id, component (smallest node id), size.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) converge in a
@@ -122,7 +122,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
     edges = (raw.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
              .filter(F.col("u") != F.col("v")).distinct())
     edges, sig = settle(edges)
-    for _ in range(max_rounds):
+    while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = (both.filter(F.col("v") > F.col("u")).join(m, "u")

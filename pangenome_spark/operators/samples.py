@@ -40,7 +40,7 @@ def discover(files: DataFrame) -> DataFrame:
 
 def registry_from(sheet: DataFrame, discovered: DataFrame) -> DataFrame:
     """sample_id, r1, r2, source: sheet samples (first line per ID) win over discovered ones."""
-    valid = sheet.filter((F.trim(F.coalesce("sample_id", F.lit(""))) != "") & (F.trim(F.coalesce("r1", F.lit(""))) != ""))
+    valid = sheet.filter(F.col("sample_id").rlike(r"\S") & F.col("r1").rlike(r"\S"))
     from_sheet = (valid.groupBy("sample_id").agg(F.min_by(F.struct("r1", "r2"), "line_no").alias("w"))
                   .select("sample_id", "w.r1", "w.r2", F.lit("sheet").alias("source")))
     from_listing = (discovered.join(from_sheet.select("sample_id"), "sample_id", "left_anti")
@@ -62,14 +62,14 @@ def run_status(sheet: DataFrame, valid_files: DataFrame, alignments: DataFrame)
     """
     rows = sheet.withColumn("sample_id", F.coalesce("sample_id", F.lit("")))
     per = rows.groupBy("sample_id").agg(
-        F.max((F.trim(F.coalesce("r1", F.lit(""))) == "").cast("int")).alias("missing_r1"),
+        F.max((~F.coalesce("r1", F.lit("")).rlike(r"\S")).cast("int")).alias("missing_r1"),
         F.count_distinct(F.struct(F.coalesce("r1", F.lit("\u0000")), F.coalesce("r2", F.lit("\u0000")))).alias("variants"))
     files = rows.select("sample_id", F.explode(F.array_compact(F.array("r1", "r2"))).alias("file")).distinct()
     missing = (files.join(valid_files.select("file").distinct().withColumn("ok", F.lit(1)), "file", "left")
                .groupBy("sample_id").agg(F.count_if(F.col("ok").isNull()).alias("missing_files")))
     covered = (alignments.filter(F.col("walk").isNotNull()).select("sample_id").distinct().withColumn("covered", F.lit(1)))
     d = per.join(missing, "sample_id", "left").join(covered, "sample_id", "left")
-    reason = (F.when(F.trim(F.col("sample_id")) == "", "blank_id")
+    reason = (F.when(~F.col("sample_id").rlike(r"\S"), "blank_id")
               .when(F.col("missing_r1") == 1, "missing_r1")
               .when(F.col("variants") > 1, "conflicting_rows")
               .when(F.coalesce(F.col("missing_files"), F.lit(0)) > 0, "no_reads")

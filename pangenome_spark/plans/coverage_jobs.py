@@ -158,7 +158,7 @@ def _calls_from(alleles: DataFrame, support: DataFrame, keep_all: bool = False)
     if not keep_all:
         d = d.filter(~F.col("gt").isin("./.", "0/0"))
     return d.select("sample_id", "site_id", "contig", "pos", F.col("al")[0]["seq"].alias("ref"),
-                    F.transform(F.slice("al", 2, 1 << 20), lambda x: x["seq"]).alias("alts"), "gt", "ad", "dp", "gq")
+                    F.transform(F.slice("al", 2, F.size("al")), lambda x: x["seq"]).alias("alts"), "gt", "ad", "dp", "gq")
 
 
 def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pangenome_spark.operators import coverage as V
 from pangenome_spark.session import materialize
@@ -35,18 +36,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_by_sample(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by sample; sample IDs stay text, also those that look like numbers."""
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name in ("sample_id", "run") else f for f in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def committed(spark: SparkSession, out_dir: str) -> DataFrame:
     """sample_id, run: the committed run of every complete sample (the latest if several)."""
     if not _exists(spark, f"{out_dir}/commits"):
         return spark.createDataFrame([], "sample_id string, run string")
-    c = spark.read.parquet(f"{out_dir}/commits").select("sample_id", F.col("run").cast("string"), "committed_at")
+    c = read_by_sample(spark, f"{out_dir}/commits").select("sample_id", F.col("run").cast("string"), "committed_at")
     return c.groupBy("sample_id").agg(F.max_by("run", "committed_at").alias("run"))
 
 
 def read_committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The rows of ``table`` (base, edges or summary) from committed runs only."""
     runs = committed(spark, out_dir)
-    data = spark.read.parquet(f"{out_dir}/{table}").withColumn("run", F.col("run").cast("string"))
+    data = read_by_sample(spark, f"{out_dir}/{table}")
     return data.join(runs, ["sample_id", "run"], "left_semi").drop("run")
 
 

@@ -78,7 +78,7 @@ def graph_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     records = info.join(per_site, "site_id", "left").select(
         F.lit(4).alias("section"), "contig", "pos",
         F.concat_ws("\t", "contig", F.col("pos").cast("string"), "site_id", F.col("al")[0]["seq"],
-                    F.array_join(F.transform(F.slice("al", 2, 1 << 20), lambda x: x["seq"]), ","),
+                    F.array_join(F.transform(F.slice("al", 2, F.size("al")), lambda x: x["seq"]), ","),
                     F.lit("."), F.lit("."), F.lit("."), F.lit("GT"), *cols).alias("line"))
     contigs = alleles.select("contig").distinct().select(
         F.lit(1).alias("section"), "contig", F.lit(0).cast("long").alias("pos"),

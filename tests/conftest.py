@@ -13,7 +13,7 @@ def spark():
     s = build_session(master="local[*]", shuffle_partitions=8,
                       extra={"spark.ui.showConsoleProgress": "false"})
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ckpt-", dir="/tmp"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ckpt-"))
     yield s
 
 
