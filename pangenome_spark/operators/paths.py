@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pangenome_spark.functions.sequence import ordered_concat, spelled
 from pangenome_spark.functions.walks import token_is_rev, token_node, walk_tokens
 from pangenome_spark.operators.intervals import running_aggregate
+from pangenome_spark.sources.gfa import Graph
 
 TILE = 65536
 
@@ -26,6 +27,11 @@ def walk_steps(walks: DataFrame) -> DataFrame:
     )
 
 
+def graph_steps(graph: Graph) -> DataFrame:
+    """The graph's steps: the stored table where it has one, else parsed from the walk texts."""
+    return walk_steps(graph.walks) if graph.steps is None else graph.steps
+
+
 def step_offsets(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``len``, ``start`` and ``end``: each step's half-open span along its path.
 

@@ -7,9 +7,8 @@ and every spanning path visit it exactly once, forward. Between consecutive boun
 ``R`` each path visiting ``L`` then ``R`` spells an allele; a site needs two distinct alleles.
 
 Nothing here compares every node with every path: the number of paths spanning each node comes
-from a sweep over path start and end events (a prefix sum), and paths are labelled with the
-boundary they last passed by a running maximum. Both use the two-level ordered helpers, so a
-chromosome is spread over many tasks.
+from a sweep over path start and end events (a prefix sum in blocks), and the steps inside a site
+are found by a binned interval join, so a chromosome is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,17 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pangenome_spark.functions.sequence import ordered_concat, spelled
-from pangenome_spark.operators.intervals import dense_index, running_aggregate
-from pangenome_spark.operators.paths import step_offsets, walk_steps
+from pangenome_spark.operators.intervals import dense_index, interval_join, running_aggregate
+from pangenome_spark.operators.paths import graph_steps, step_offsets
 from pangenome_spark.session import materialize
 from pangenome_spark.sources.gfa import Graph
 
 REFERENCE = "HR1"
 
 
-def oriented_steps(walks: DataFrame) -> DataFrame:
+def oriented_steps(steps: DataFrame) -> DataFrame:
     """Steps of every path, with paths that have more reverse than forward steps flipped."""
-    steps = walk_steps(walks)
     per = steps.groupBy("path_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_rev").alias("nrev"))
     d = steps.join(per, "path_name")
     flip = F.col("nrev") * 2 > F.col("n")
@@ -79,26 +77,29 @@ def site_pairs(bounds: DataFrame) -> DataFrame:
     return a.join(b, ["contig", "i"]).select("contig", "L", "R")
 
 
-def path_alleles(steps: DataFrame, nodes: DataFrame, bounds: DataFrame) -> DataFrame:
-    """What each path spells between consecutive forward visits of boundary nodes.
+def path_alleles(steps: DataFrame, nodes: DataFrame, sites: DataFrame) -> DataFrame:
+    """What each path spells between a site's boundaries L and R, wherever they lie on the path.
 
-    Output: path_name, genome, haplotype, contig, L, R, seq (possibly empty).
+    Other boundaries may stand between the two: a path that moves a segment elsewhere still has an
+    allele at every site whose L it visits before R. Only steps inside a site are read and joined.
+    Output: path_name, genome, haplotype, contig, L, R, seq (possibly empty), inner (the steps).
     """
-    b = bounds.select("contig", "node_id", F.lit(True).alias("is_b"))
-    d = steps.join(b, ["contig", "node_id"], "left").withColumn(
-        "is_b", F.coalesce(F.col("is_b"), F.lit(False)) & ~F.col("is_rev"))
-    visits = d.filter("is_b").select("path_name", "genome", "haplotype", "contig", "step_idx", "node_id")
-    vi = dense_index(visits, ["path_name"], "step_idx", "vi")
-    left = vi.select("path_name", "genome", "haplotype", "contig", "vi", F.col("step_idx").alias("pL"), F.col("node_id").alias("L"))
-    right = vi.select("path_name", (F.col("vi") - 1).alias("vi"), F.col("node_id").alias("R"))
-    pairs = left.join(right, ["path_name", "vi"]).drop("vi")
-    labelled = running_aggregate(d, ["path_name"], "step_idx", F.when(F.col("is_b"), F.col("step_idx")), "pL", "max")
-    interior = (labelled.filter(~F.col("is_b") & F.col("pL").isNotNull())
-                .join(nodes.select("node_id", "seq"), "node_id")
-                .select("path_name", "pL", "step_idx", "node_id", "is_rev", spelled("seq", "is_rev").alias("s")))
-    seqs = interior.groupBy("path_name", "pL").agg(
-        ordered_concat(F.collect_list(F.struct("step_idx", "s")), "step_idx", "s").alias("seq"),
-        F.array_sort(F.collect_list(F.struct("step_idx", "node_id", "is_rev"))).alias("inner"))
+    ends = sites.select("contig", "L", "R", F.explode(F.array(
+        F.struct(F.col("L").alias("node_id"), F.lit(True).alias("is_left")),
+        F.struct(F.col("R").alias("node_id"), F.lit(False).alias("is_left")))).alias("e")).select("contig", "L", "R", "e.*")
+    visits = steps.filter(~F.col("is_rev")).join(ends, ["contig", "node_id"])
+    following = F.lead(F.struct("is_left", "step_idx")).over(Window.partitionBy("path_name", "L").orderBy("step_idx"))
+    pairs = (visits.withColumn("next", following).filter(F.col("is_left") & ~F.col("next.is_left"))
+             .select("path_name", "genome", "haplotype", "contig", "L", "R", F.col("step_idx").alias("pL"),
+                     F.col("next.step_idx").alias("pR")))
+    spans = pairs.select(F.col("path_name").alias("s_path"), "pL", (F.col("pL") + 1).alias("lo"), "pR")
+    inside = interval_join(steps.select("path_name", "step_idx", (F.col("step_idx") + 1).alias("step_end"), "node_id", "is_rev"),
+                           spans, [("path_name", "s_path")], ("step_idx", "step_end"), ("lo", "pR"))
+    seqs = (inside.join(nodes.select("node_id", "seq"), "node_id")
+            .select("path_name", "pL", "step_idx", "node_id", "is_rev", spelled("seq", "is_rev").alias("s"))
+            .groupBy("path_name", "pL").agg(
+                ordered_concat(F.collect_list(F.struct("step_idx", "s")), "step_idx", "s").alias("seq"),
+                F.array_sort(F.collect_list(F.struct("step_idx", "node_id", "is_rev"))).alias("inner")))
     empty = F.array().cast("array<struct<step_idx:bigint,node_id:bigint,is_rev:boolean>>")
     return (pairs.join(seqs, ["path_name", "pL"], "left")
             .select("path_name", "genome", "haplotype", "contig", "L", "R", F.coalesce(F.col("seq"), F.lit("")).alias("seq"),
@@ -113,10 +114,9 @@ def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = F
     ``with_walks`` also ``allele_walks`` (site_id, allele_idx, walk): the steps from L to R that a
     path carrying the allele takes (the first such path by name).
     """
-    steps = materialize(oriented_steps(graph.walks))
-    bounds = materialize(boundaries(steps, reference))
-    sites = site_pairs(bounds)
-    per_path = materialize(path_alleles(steps, graph.nodes, bounds).join(sites, ["contig", "L", "R"], "left_semi"))
+    steps = materialize(oriented_steps(graph_steps(graph)))
+    sites = materialize(site_pairs(boundaries(steps, reference)))
+    per_path = materialize(path_alleles(steps, graph.nodes, sites))
     is_ref = (F.col("genome") == reference) & (F.col("haplotype") == 0)
     ref_seq = per_path.filter(is_ref).select("contig", "L", "R", F.col("seq").alias("ref_seq"))
     distinct = per_path.select("contig", "L", "R", "seq").distinct().join(ref_seq, ["contig", "L", "R"])
@@ -126,8 +126,7 @@ def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = F
     w = Window.partitionBy("contig", "L", "R").orderBy(F.col("seq").asc())
     alt_rank = F.row_number().over(w.orderBy(F.when(F.col("seq") == F.col("ref_seq"), 0).otherwise(1), F.col("seq")))
     ranked = real.withColumn("allele_idx", (alt_rank - 1).cast("int"))
-    ref_offsets = step_offsets(walk_steps(graph.walks.filter((F.col("genome") == reference) & (F.col("haplotype") == 0))),
-                               graph.nodes)
+    ref_offsets = step_offsets(graph_steps(graph).filter(is_ref), graph.nodes)
     l_info = ref_offsets.join(graph.nodes.select("node_id", "seq"), "node_id").select(
         "contig", F.col("node_id").alias("L"), F.col("end").alias("l_end"),
         F.substring(F.col("seq"), -1, 1).alias("l_base"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pangenome_spark.operators import sites as S
 from pangenome_spark.operators.intervals import interval_join
-from pangenome_spark.operators.pairwise import set_names
 from pangenome_spark.sources.gff3 import unique_features
 from pangenome_spark.sources.gfa import graph_from_tables
 from pangenome_spark.sources.tables import read_table
@@ -66,27 +65,33 @@ def graph_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the graph VCF with their file order: ``section`` (0 format line, 1 contig lines, 2 FORMAT,
     3 column header, 4 records), then contig and pos."""
     g, alleles, calls = _sites(spark, data_dir)
-    genomes = set_names(g.walks.filter(F.col("genome") != S.REFERENCE), "genome")
-    grid = S.genotype_grid(alleles, calls, g.walks)
-    per_genome = grid.groupBy("site_id", "genome").agg(
-        F.array_sort(F.collect_list(F.struct("haplotype", "allele_idx"))).alias("h"))
-    gt = F.array_join(F.transform("h", lambda x: F.coalesce(x["allele_idx"].cast("string"), F.lit("."))), "|")
-    per_site = per_genome.groupBy("site_id").agg(F.map_from_entries(F.collect_list(F.struct("genome", gt.alias("gt")))).alias("gts"))
+    # every genome's full list of haplotypes, so that one lacking the contig still has its place
+    haplotypes = (g.walks.filter(F.col("genome") != S.REFERENCE)
+                  .agg(F.array_sort(F.collect_set(F.struct("genome", "haplotype"))).alias("all")))
+    grid = (alleles.select("site_id").distinct().crossJoin(haplotypes)
+            .select("site_id", F.explode("all").alias("h")).select("site_id", "h.*"))
+    found = calls.groupBy("site_id", "genome", "haplotype").agg(F.min("allele_idx").cast("string").alias("allele"))
+    per_genome = grid.join(found, ["site_id", "genome", "haplotype"], "left").groupBy("site_id", "genome").agg(
+        F.array_sort(F.collect_list(F.struct("haplotype", F.coalesce("allele", F.lit(".")).alias("allele")))).alias("h"))
+    gt = F.array_join(F.col("h.allele"), "|")
+    per_site = per_genome.groupBy("site_id").agg(F.array_sort(F.collect_list(F.struct("genome", gt.alias("gt")))).alias("gts"))
     info = alleles.groupBy("site_id", "contig", "pos").agg(
         F.array_sort(F.collect_list(F.struct("allele_idx", "seq"))).alias("al"))
-    cols = [F.coalesce(F.try_element_at(F.col("gts"), F.lit(gn)), F.lit(".")) for gn in genomes]
     records = info.join(per_site, "site_id", "left").select(
         F.lit(4).alias("section"), "contig", "pos",
         F.concat_ws("\t", "contig", F.col("pos").cast("string"), "site_id", F.col("al")[0]["seq"],
                     F.array_join(F.transform(F.slice("al", 2, F.size("al")), lambda x: x["seq"]), ","),
-                    F.lit("."), F.lit("."), F.lit("."), F.lit("GT"), *cols).alias("line"))
+                    F.lit("."), F.lit("."), F.lit("."), F.lit("GT"), F.col("gts.gt")).alias("line"))
     contigs = alleles.select("contig").distinct().select(
         F.lit(1).alias("section"), "contig", F.lit(0).cast("long").alias("pos"),
         F.concat(F.lit("##contig=<ID="), "contig", F.lit(">")).alias("line"))
-    fixed = [(0, VCF_FILEFORMAT), (2, '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">'),
-             (3, "\t".join(["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", *genomes]))]
+    fixed = [(0, VCF_FILEFORMAT), (2, '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">')]
     head = spark.createDataFrame([(sec, "", 0, t) for sec, t in fixed], "section int, contig string, pos long, line string")
-    return head.unionByName(contigs).unionByName(records)
+    columns = haplotypes.select(
+        F.lit(3).alias("section"), F.lit("").alias("contig"), F.lit(0).cast("long").alias("pos"),
+        F.concat_ws("\t", F.lit("#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"),
+                    F.array_distinct("all.genome")).alias("line"))
+    return head.unionByName(columns).unionByName(contigs).unionByName(records)
 
 
 def export_graph_vcf(spark: SparkSession, data_dir: str) -> DataFrame:

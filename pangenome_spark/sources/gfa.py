@@ -5,6 +5,8 @@ A graph is a bundle of DataFrames:
 - ``nodes``: ``node_id`` long, ``seq`` string, ``len`` long
 - ``links``: ``from_id``, ``from_rev``, ``to_id``, ``to_rev`` as written (repeats and mirrors kept)
 - ``walks``: ``path_name``, ``genome``, ``haplotype``, ``contig``, ``seq_start``, ``seq_end``, ``walk``
+- ``steps``: one row per step as ``operators.paths.walk_steps`` gives them, for graphs that keep a
+  table of them; such a graph's ``walks`` need no ``walk`` text
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ class Graph:
     nodes: DataFrame
     links: DataFrame
     walks: DataFrame
+    steps: DataFrame | None = None
 
 
 def nodes_from_segments(segments: DataFrame) -> DataFrame:

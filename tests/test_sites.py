@@ -1,7 +1,8 @@
+import pandas as pd
 import pytest
 
 from pangenome_spark.plans import sites_jobs as J
-from tests.util import golden_graph_dir, rows_of
+from tests.util import golden_graph_dir, rows_of, write_tables
 
 
 def test_golden_sites(spark, tmp_path):
@@ -63,3 +64,31 @@ def test_alleles_rebuild_paths(spark, sf_dir, odd_dir, which):
         assert "".join(out) == seqs[path], path
         checked += 1
     assert checked >= 3
+
+
+def graph_dir(folder, walks):
+    """A graph whose nodes 1 to 7 spell A, C, G, T, AA, CC and GG, with the given walks."""
+    return write_tables(str(folder), {
+        "gfa_segments": pd.DataFrame({"node_id": range(1, 8), "seq": ["A", "C", "G", "T", "AA", "CC", "GG"], "tags": [None] * 7}),
+        "gfa_links": pd.DataFrame([(1, "+", 2, "+")], columns=["from_id", "from_orient", "to_id", "to_orient"]).assign(overlap="0M"),
+        "gfa_walks": pd.DataFrame(walks, columns=["sample", "hap", "seq_id", "walk"]).assign(seq_start=0, seq_end=0)})
+
+
+def test_translocated_haplotype_keeps_its_alleles(spark, tmp_path):
+    """Node 5 moves between 2 and 3: the sites on both sides of its new and old place stay."""
+    d = graph_dir(tmp_path, [("HR1", 0, "chrI", ">1>2>3>4>5>6"), ("alt", 0, "chrI", ">1>2>5>3>7>4>6")])
+    alleles = {}
+    for site, _, _, idx, seq in rows_of(J.variant_sites(spark, d)):
+        alleles.setdefault(site, {})[idx] = seq
+    # the prefix is the last base of each site's left boundary
+    assert alleles == {">2>3": {0: "C", 1: "CAA"}, ">3>4": {0: "G", 1: "GGG"}, ">5>6": {0: "A", 1: "AGGGT"}}
+    assert {r[0]: r[4] for r in rows_of(J.graph_genotypes(spark, d))} == {">2>3": 1, ">3>4": 1, ">5>6": 1}
+
+
+def test_vcf_keeps_the_place_of_a_missing_haplotype(spark, tmp_path):
+    """Haplotype 2 of ``two`` has no chrI, and ``far`` has only chrII."""
+    d = graph_dir(tmp_path, [("HR1", 0, "chrI", ">1>2>4"), ("HR1", 0, "chrII", ">5>6"), ("two", 1, "chrI", ">1>3>4"),
+                             ("two", 2, "chrII", ">5>6"), ("far", 0, "chrII", ">5>6")])
+    lines = [r.line for r in J.export_graph_vcf(spark, d).collect()]
+    assert [x for x in lines if x.startswith("#CHROM")][0].split("\t")[9:] == ["far", "two"]
+    assert [x.split("\t")[9:] for x in lines if not x.startswith("#")] == [[".", "1|."]]
