@@ -92,6 +92,15 @@ def validate(graph: Graph, steps: DataFrame) -> DataFrame:
     return missing_node.unionByName(missing_edge).unionByName(bad_length).unionByName(unused_node).unionByName(unused_edge)
 
 
+def require_complete(graph: Graph, steps: DataFrame) -> None:
+    """Raise an error if a path visits a node or follows an edge that the graph lacks."""
+    broken = validate(graph, steps).filter(F.col("kind").isin("missing_node", "missing_edge"))
+    found = {r["kind"]: (r["n"], r["path_name"]) for r in broken.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"), F.min("path_name").alias("path_name")).collect()}
+    if found:
+        raise ValueError("broken graph: " + ", ".join(f"{n} {kind} steps, first on {path}" for kind, (n, path) in sorted(found.items())))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Weakly connected components: node_id, component (smallest node id), size.
 

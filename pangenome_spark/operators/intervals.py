@@ -62,6 +62,21 @@ def dense_index(df: DataFrame, by: Sequence[str], order: str, out: str,
     return d
 
 
+def number_rows(df: DataFrame, key: str, out: str, buckets: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the numbers 0 to n-1 in no meaningful order, the same in every run.
+
+    ``key`` must be distinct. Rows are numbered inside ``buckets`` buckets of the key's hash; only
+    the table of bucket sizes, which has at most that many rows, is ordered as a whole.
+    """
+    d = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    return (d.withColumn(out, inside).join(sizes, "_bucket")
+            .withColumn(out, F.col(out) + F.col("_before")).drop("_bucket", "_before"))
+
+
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
                   left_span: tuple[str, str], right_span: tuple[str, str],
                   bin_size: int = 4096, how: str = "inner") -> DataFrame:

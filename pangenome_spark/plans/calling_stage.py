@@ -37,10 +37,7 @@ def run_calling_stage(spark: SparkSession, data_dir: str, out_dir: str, min_mapq
         alleles, _, walks = S.variant_sites(g, with_walks=True)
         mine = aln.filter(F.col("sample_id").isin(names))
         support = materialize(C.allele_support(C.allele_edges(walks), V.edge_coverage(mine, min_mapq), names))
-        info = alleles.groupBy("site_id", "contig", "pos").agg(F.array_sort(F.collect_list(F.struct("allele_idx", "seq"))).alias("al"))
-        calls = (C.genotype(support).join(info, "site_id").filter(~F.col("gt").isin("./.", "0/0"))
-                 .select("sample_id", "site_id", "contig", "pos", F.col("al")[0]["seq"].alias("ref"),
-                         F.transform(F.slice("al", 2, F.size("al")), lambda x: x["seq"]).alias("alts"), "gt", "ad", "dp", "gq"))
+        calls = C.site_calls(C.genotype(support), alleles)
         (calls.withColumn("run", F.lit(run)).repartition("sample_id")
          .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/calls"))
         (pending.select("sample_id", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"))

@@ -148,17 +148,7 @@ def genotype_from_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _calls(spark: SparkSession, data_dir: str, keep_all: bool = False) -> DataFrame:
     alleles, support = _support(spark, data_dir)
-    return _calls_from(alleles, support, keep_all)
-
-
-def _calls_from(alleles: DataFrame, support: DataFrame, keep_all: bool = False) -> DataFrame:
-    gts = C.genotype(support)
-    info = alleles.groupBy("site_id", "contig", "pos").agg(F.array_sort(F.collect_list(F.struct("allele_idx", "seq"))).alias("al"))
-    d = gts.join(info, "site_id")
-    if not keep_all:
-        d = d.filter(~F.col("gt").isin("./.", "0/0"))
-    return d.select("sample_id", "site_id", "contig", "pos", F.col("al")[0]["seq"].alias("ref"),
-                    F.transform(F.slice("al", 2, F.size("al")), lambda x: x["seq"]).alias("alts"), "gt", "ad", "dp", "gq")
+    return C.site_calls(C.genotype(support), alleles, keep_all)
 
 
 def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +180,7 @@ def sample_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     aln = _alignments(spark, data_dir)
     samples = _samples(aln)
     alleles, support = _support(spark, data_dir)
-    calls = _calls_from(alleles, support)
+    calls = C.site_calls(C.genotype(support), alleles)
     alleles_contigs = alleles.select("contig").distinct()
     names = F.array(*[F.lit(s) for s in samples])
     fmt = ['##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
