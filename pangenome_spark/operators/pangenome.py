@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pangenome_spark.operators.pairwise import pairwise_shared, set_names
+from pangenome_spark.operators.pairwise import all_pairs, pairwise_shared
 
 
 def genome_visits(steps: DataFrame) -> DataFrame:
@@ -82,16 +82,12 @@ def growth_curve(nodes: DataFrame, steps: DataFrame, order: DataFrame) -> DataFr
 def genome_pair_shared(nodes: DataFrame, steps: DataFrame) -> DataFrame:
     """genome_a < genome_b, shared_bases, union_bases, jaccard (base-weighted)."""
     visits = genome_visits(steps).join(nodes.select("node_id", "len"), "node_id", "left").na.fill(0, ["len"])
-    names = set_names(visits, "genome")
-    shared = pairwise_shared(visits, "node_id", "genome", "len", names)
+    shared = pairwise_shared(visits, "node_id", "genome", "len")
     totals = visits.groupBy("genome").agg(F.sum("len").cast("long").alias("tot"))
-    name_arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    pairs = (totals.select(F.col("genome").alias("genome_a"), F.col("tot").alias("tot_a"))
-             .withColumn("genome_b", F.explode(name_arr))
-             .filter(F.col("genome_a") < F.col("genome_b"))
-             .join(totals.select(F.col("genome").alias("genome_b"), F.col("tot").alias("tot_b")), "genome_b"))
-    d = pairs.join(shared.withColumnRenamed("set_a", "genome_a").withColumnRenamed("set_b", "genome_b"),
-                   ["genome_a", "genome_b"], "left")
+    d = (all_pairs(totals, "genome").join(shared, ["set_a", "set_b"], "left")
+         .withColumnsRenamed({"set_a": "genome_a", "set_b": "genome_b"})
+         .join(totals.select(F.col("genome").alias("genome_a"), F.col("tot").alias("tot_a")), "genome_a")
+         .join(totals.select(F.col("genome").alias("genome_b"), F.col("tot").alias("tot_b")), "genome_b"))
     sh = F.coalesce(F.col("shared"), F.lit(0)).cast("long")
     union = F.col("tot_a") + F.col("tot_b") - sh
     return d.select("genome_a", "genome_b", sh.alias("shared_bases"), union.cast("long").alias("union_bases"),
