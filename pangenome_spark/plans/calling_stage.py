@@ -38,7 +38,7 @@ def run_calling_stage(spark: SparkSession, data_dir: str, out_dir: str, min_mapq
         mine = aln.filter(F.col("sample_id").isin(names))
         support = materialize(C.allele_support(C.allele_edges(walks), V.edge_coverage(mine, min_mapq), names))
         calls = C.site_calls(C.genotype(support), alleles)
-        (calls.withColumn("run", F.lit(run)).repartition("sample_id")
+        (calls.withColumn("run", F.lit(run)).hint("rebalance", "sample_id")
          .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/calls"))
         (pending.select("sample_id", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"))
          .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/commits"))

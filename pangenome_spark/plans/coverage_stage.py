@@ -73,7 +73,7 @@ def run_coverage_stage(spark: SparkSession, data_dir: str, out_dir: str, min_map
     edges = V.edge_coverage(aln, counted=counted)
     summary = V.summary_per_sample(pending, counted, runs, edges)
     for name, df in (("base", runs), ("edges", edges), ("summary", summary)):
-        (df.withColumn("run", F.lit(run)).repartition("sample_id")
+        (df.withColumn("run", F.lit(run)).hint("rebalance", "sample_id")
          .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/{name}"))
     (pending.select("sample_id", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"))
      .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/commits"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 def write_by_sample(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by ``sample_id``, replacing only the partitions present in ``df``
-    (dynamic partition overwrite), so re-running some samples leaves the others untouched."""
+    (dynamic partition overwrite), so re-running some samples leaves the others untouched. Rows are gathered by sample, and a
+    sample too large for one task is split over several."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition("sample_id").write.mode("overwrite").partitionBy("sample_id").parquet(path)
+        df.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
