@@ -28,13 +28,16 @@ def counted_alignments(alignments: DataFrame, min_mapq: int = 0) -> DataFrame:
 def alignment_node_spans(counted: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per alignment step: sample_id, node_id, node_start, node_end (covered forward node range)
     and mm (mismatched node positions inside it). Alignments without offsets place no bases."""
-    keys = list(ALIGNMENT_COLUMNS)
-    placed = counted.filter(F.col("walk_start").isNotNull() & F.col("walk_end").isNotNull())
+    # steps travel with a 128-bit key of their alignment instead of its walk and mismatches
+    keys = ["key_a", "key_b"]
+    placed = counted.filter(F.col("walk_start").isNotNull() & F.col("walk_end").isNotNull()).select(
+        "*", F.xxhash64(*ALIGNMENT_COLUMNS).alias("key_a"), F.xxhash64(F.lit(1), *ALIGNMENT_COLUMNS).alias("key_b"))
     steps = placed.select(*keys, F.posexplode("walk").alias("k", "st")).select(
         *keys, "k", F.col("st.node_id").alias("node_id"), F.col("st.is_rev").alias("is_rev"))
     steps = steps.join(nodes.select("node_id", "len"), "node_id", "left").withColumn("len", F.coalesce("len", F.lit(0)))
     w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.withColumn("o", F.coalesce(F.sum("len").over(w), F.lit(0)))
+    steps = (steps.withColumn("o", F.coalesce(F.sum("len").over(w), F.lit(0)))
+             .join(placed.select(*keys, "sample_id", "walk_start", "walk_end", "mismatches"), keys))
     lo = F.greatest(F.col("walk_start"), F.col("o"))
     hi = F.least(F.col("walk_end"), F.col("o") + F.col("len"))
     d = steps.withColumn("lo", lo).withColumn("hi", hi).filter(F.col("hi") > F.col("lo"))

@@ -3,7 +3,8 @@
 Sites are computed once for all samples. Samples whose calls were committed by an earlier run are
 skipped; the others are genotyped together, their calls written under ``calls/sample_id=S/run=R``
 and then committed under ``commits/sample_id=S/run=R`` in one job, as in the coverage stage.
-Every sample gets a status: SUCCESS, or FAILED when none of its alignments is mapped.
+Every sample gets a status: SUCCESS, or FAILED when calling it raised an error or none of its
+alignments is mapped.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pangenome_spark.operators import calling as C
 from pangenome_spark.operators import coverage as V
 from pangenome_spark.operators import sites as S
-from pangenome_spark.operators.pairwise import set_names
-from pangenome_spark.plans.coverage_stage import committed, read_committed
+from pangenome_spark.plans.coverage_stage import append_run, commit, committed, path_exists, read_committed
+from pangenome_spark.plans.isolation import run_isolated
 from pangenome_spark.session import materialize
 from pangenome_spark.sources.gfa import graph_from_tables
 from pangenome_spark.sources.tables import read_table
@@ -29,29 +30,29 @@ def run_calling_stage(spark: SparkSession, data_dir: str, out_dir: str, min_mapq
     calls (committed non-reference calls) and status for every sample."""
     aln = read_table(spark, data_dir, "read_alignments")
     samples = aln.select("sample_id").distinct()
-    pending = samples.join(committed(spark, out_dir), "sample_id", "left_anti") if resume else samples
-    names = set_names(pending, "sample_id")
-    run = uuid.uuid4().hex
-    if names:
-        g = graph_from_tables(spark, data_dir)
-        alleles, _, walks = S.variant_sites(g, with_walks=True)
-        mine = aln.filter(F.col("sample_id").isin(names))
-        support = materialize(C.allele_support(C.allele_edges(walks), V.edge_coverage(mine, min_mapq), names))
-        calls = C.site_calls(C.genotype(support), alleles)
-        (calls.withColumn("run", F.lit(run)).hint("rebalance", "sample_id")
-         .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/calls"))
-        (pending.select("sample_id", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"))
-         .write.mode("append").partitionBy("sample_id", "run").parquet(f"{out_dir}/commits"))
-    done = committed(spark, out_dir).select("sample_id")
-    try:
-        n_calls = read_committed(spark, out_dir, "calls").groupBy("sample_id").agg(F.count(F.lit(1)).alias("calls"))
-    except Exception:
-        n_calls = spark.createDataFrame([], "sample_id string, calls long")
-    mapped = aln.filter(F.col("walk").isNotNull()).select("sample_id").distinct().withColumn("mapped", F.lit(True))
-    return (samples.join(done.withColumn("done", F.lit(True)), "sample_id", "left")
-            .join(n_calls, "sample_id", "left").join(mapped, "sample_id", "left")
-            .select("sample_id", F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
-                    F.when(F.col("done").isNotNull() & F.col("mapped").isNotNull(), "SUCCESS").otherwise("FAILED").alias("status")))
+    pending = materialize(samples.join(committed(spark, out_dir), "sample_id", "left_anti") if resume else samples)
+    failed = {}
+    if not pending.isEmpty():
+        alleles, _, walks = S.variant_sites(graph_from_tables(spark, data_dir), with_walks=True)
+        edges = materialize(C.allele_edges(walks))
+
+        def call(group: DataFrame) -> None:
+            run = uuid.uuid4().hex
+            depth = V.edge_coverage(aln.join(group, "sample_id", "left_semi"), min_mapq)
+            support = materialize(C.allele_support(edges, depth, group))
+            append_run(C.site_calls(C.genotype(support), alleles), run, f"{out_dir}/calls")
+            commit(group, run, out_dir)
+
+        failed = run_isolated(pending, call)
+    mapped = F.bool_or(F.col("walk").isNotNull()).alias("mapped")
+    result = aln.groupBy("sample_id").agg(mapped).withColumn("failed", F.col("sample_id").isin(list(failed)))
+    if path_exists(spark, f"{out_dir}/calls"):
+        n_calls = committed_calls(spark, out_dir).groupBy("sample_id").agg(F.count(F.lit(1)).alias("calls"))
+        result = result.join(n_calls, "sample_id", "left")
+    else:
+        result = result.withColumn("calls", F.lit(0))
+    return result.select("sample_id", F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
+                         F.when(F.col("mapped") & ~F.col("failed"), "SUCCESS").otherwise("FAILED").alias("status"))
 
 
 def committed_calls(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pangenome_spark.operators import calling as C
 from pangenome_spark.operators import coverage as V
 from pangenome_spark.operators import sites as S
 from pangenome_spark.operators.annotation import feature_pieces
-from pangenome_spark.operators.pairwise import set_names
+from pangenome_spark.operators.intervals import interval_join
+from pangenome_spark.operators.pairwise import for_each
 from pangenome_spark.operators.paths import step_offsets, walk_steps
 from pangenome_spark.session import materialize
 from pangenome_spark.sources.gff3 import unique_features
@@ -29,8 +30,8 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes_from_segments(read_table(spark, data_dir, "gfa_segments"))
 
 
-def _samples(alignments: DataFrame) -> list[str]:
-    return set_names(alignments, "sample_id")
+def _samples(alignments: DataFrame) -> DataFrame:
+    return alignments.select("sample_id").distinct()
 
 
 def base_coverage(spark: SparkSession, data_dir: str, min_mapq: int = 0) -> DataFrame:
@@ -83,15 +84,15 @@ def gene_depth_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = feature_pieces(genes, step_offsets(walk_steps(src), g.nodes))
     placed = pieces.select("line_no", "feature_id", "step_idx", "node_id", "node_start", "node_end", "f_start", "f_end")
     runs = V.base_coverage(aln, g.nodes)
-    ov = placed.join(runs, "node_id").withColumn(
-        "ov", F.least("node_end", "end") - F.greatest("node_start", "start")).filter(F.col("ov") > 0)
+    ov = interval_join(placed, runs.withColumnRenamed("node_id", "r_node"), [("node_id", "r_node")],
+                       ("node_start", "node_end"), ("start", "end")).withColumn(
+        "ov", F.least("node_end", "end") - F.greatest("node_start", "start"))
     per = ov.groupBy("line_no", "sample_id").agg(F.sum(F.col("ov") * F.col("depth")).alias("dsum"),
                                                  F.sum("ov").alias("covered"))
-    names = F.array(*[F.lit(s) for s in _samples(aln)])
     on_path = genes.join(src.select("contig").distinct(), "contig", "left_semi")
     grid = (on_path.select("line_no", "feature_id", F.col("start").alias("s"), F.col("end").alias("e"))
-            .filter(F.col("e") > F.col("s")).withColumn("sample_id", F.explode(names)))
-    d = grid.join(per, ["line_no", "sample_id"], "left")
+            .filter(F.col("e") > F.col("s")))
+    d = for_each(grid, _samples(aln), "sample_id").join(per, ["line_no", "sample_id"], "left")
     length = F.col("e") - F.col("s")
     return d.select("line_no", "feature_id", "sample_id",
                     (F.coalesce(F.col("dsum"), F.lit(0)) / length).alias("mean_depth"),
@@ -113,11 +114,9 @@ def reference_window_depth(spark: SparkSession, data_dir: str, window: int = WIN
     ov = F.least(F.col("b"), (F.col("w") + 1) * window) - F.greatest(F.col("a"), F.col("w") * window)
     per = d.groupBy("sample_id", "contig", "w").agg(F.sum(ov * F.col("depth")).alias("dsum"), F.sum(ov).alias("covered"))
     lengths = offs.groupBy("contig").agg(F.max(F.col("o") + F.col("len")).alias("plen"))
-    names = F.array(*[F.lit(s) for s in _samples(aln)])
     grid = (lengths.filter(F.col("plen") > 0)
-            .withColumn("w", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("plen") - 1) / window))))
-            .withColumn("sample_id", F.explode(names)))
-    out = grid.join(per, ["sample_id", "contig", "w"], "left")
+            .withColumn("w", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("plen") - 1) / window)))))
+    out = for_each(grid, _samples(aln), "sample_id").join(per, ["sample_id", "contig", "w"], "left")
     ws = F.col("w") * window
     we = F.least(F.col("plen"), (F.col("w") + 1) * window)
     return out.select("sample_id", "contig", ws.cast("long").alias("window_start"), we.cast("long").alias("window_end"),
@@ -178,16 +177,14 @@ def site_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each sample's VCF with their file order (section, contig, pos)."""
     aln = _alignments(spark, data_dir)
-    samples = _samples(aln)
     alleles, support = _support(spark, data_dir)
     calls = C.site_calls(C.genotype(support), alleles)
     alleles_contigs = alleles.select("contig").distinct()
-    names = F.array(*[F.lit(s) for s in samples])
     fmt = ['##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
            '##FORMAT=<ID=AD,Number=R,Type=Integer,Description="Allelic depths">',
            '##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Read depth">',
            '##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">']
-    per_sample = spark.range(1).select(F.explode(names).alias("sample_id"))
+    per_sample = _samples(aln)
     head = per_sample.select("sample_id", F.explode(F.array(
         F.struct(F.lit(0).alias("section"), F.lit("").alias("contig"), F.lit(0).cast("long").alias("pos"), F.lit(VCF_FILEFORMAT).alias("line")),
         *[F.struct(F.lit(2).alias("section"), F.lit("").alias("contig"), F.lit(i).cast("long").alias("pos"), F.lit(t).alias("line"))
@@ -195,7 +192,7 @@ def sample_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(3).alias("section"), F.lit("").alias("contig"), F.lit(0).cast("long").alias("pos"),
                  F.concat(F.lit("#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t"), F.col("sample_id")).alias("line"))
     )).alias("h")).select("sample_id", "h.*")
-    ctg = per_sample.crossJoin(alleles_contigs).select(
+    ctg = for_each(alleles_contigs, per_sample, "sample_id").select(
         "sample_id", F.lit(1).alias("section"), "contig", F.lit(0).cast("long").alias("pos"),
         F.concat(F.lit("##contig=<ID="), "contig", F.lit(">")).alias("line"))
     rec = calls.select("sample_id", F.lit(4).alias("section"), "contig", "pos", F.concat_ws(

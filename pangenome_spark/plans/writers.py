@@ -2,6 +2,7 @@
 
 Each writer takes (spark, data_dir, out) and writes under ``out``; single files are written by one
 task after a sort (the format is one file), per-genome and per-sample files by ``partitionBy``.
+No writer removes or replaces an earlier output.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pangenome_spark.plans import annotation_jobs, coverage_jobs, graph_jobs, sample_jobs, sites_jobs
+from pangenome_spark.sinks.table_store import finished_folders
 from pangenome_spark.sinks.tables import write_by_sample
 from pangenome_spark.sinks.text import gaf_lines, write_lines, write_lines_by, write_sample_sheet, write_tsv
 from pangenome_spark.sources.sheet import sheet_samples
@@ -24,8 +26,8 @@ def write_annotation_subset(spark: SparkSession, data_dir: str, out: str, contig
 
 def write_features(spark: SparkSession, data_dir: str, out: str) -> None:
     """The parsed features as Parquet, and the quarantined lines beside them."""
-    annotation_jobs.parse_gff3(spark, data_dir).write.mode("overwrite").parquet(f"{out}/features")
-    annotation_jobs.quarantined_gff3_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
+    annotation_jobs.parse_gff3(spark, data_dir).write.parquet(f"{out}/features")
+    annotation_jobs.quarantined_gff3_lines(spark, data_dir).write.parquet(f"{out}/quarantine")
 
 
 def write_gaf(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -63,7 +65,7 @@ def write_sample_vcfs(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 def write_coverage(spark: SparkSession, data_dir: str, out: str, min_mapq: int = 0) -> None:
-    """Base and edge coverage partitioned by sample, replacing only the samples written."""
+    """Base and edge coverage by sample; a later run supersedes only the samples it wrote (``read_by_sample``)."""
     write_by_sample(coverage_jobs.base_coverage(spark, data_dir, min_mapq), f"{out}/base")
     write_by_sample(coverage_jobs.edge_coverage(spark, data_dir, min_mapq), f"{out}/edges")
 
@@ -76,7 +78,7 @@ def write_discovered_sheet(spark: SparkSession, data_dir: str, out: str) -> bool
 def write_reads(spark: SparkSession, data_dir: str, out: str) -> None:
     """Reads partitioned by sample, with malformed records in a quarantine table."""
     write_by_sample(sample_jobs.ingest_reads(spark, data_dir), f"{out}/reads")
-    sample_jobs.quarantined_fastq_records(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
+    sample_jobs.quarantined_fastq_records(spark, data_dir).write.parquet(f"{out}/quarantine")
 
 
 def sheet_sample_count(spark: SparkSession, data_dir: str) -> int:
@@ -84,8 +86,8 @@ def sheet_sample_count(spark: SparkSession, data_dir: str) -> int:
 
 
 def upsert_cohort(spark: SparkSession, data_dir: str, out: str, samples: list[str] | None = None) -> None:
-    """Write the cohort genotype rows of ``samples`` (all when None) partitioned by sample,
-    replacing only those samples' partitions; other samples' rows stay as stored."""
+    """Write the cohort genotype rows of ``samples`` (all when None); ``read_by_sample`` then gives these
+    samples' new rows and every other sample's rows as stored before."""
     rows = coverage_jobs.cohort_genotype_matrix(spark, data_dir)
     if samples is not None:
         rows = rows.filter(F.col("sample_id").isin(list(samples)))
@@ -105,15 +107,13 @@ def upsert_registry(spark: SparkSession, data_dir: str, registry: str) -> int:
     merged = SM.merge_into(current, incoming)
     if current is not None and merged.join(current, "sample_id", "left_anti").limit(1).count() == 0:
         return version
-    merged.write.mode("errorifexists").parquet(f"{registry}/version={version + 1}")
+    merged.write.parquet(f"{registry}/version={version + 1}")
     return version + 1
 
 
 def latest_registry(spark: SparkSession, registry: str):
     """The newest stored registry version and its number (None and 0 when there is none)."""
-    try:
-        stored = spark.read.parquet(registry)
-    except Exception:
+    versions = {int(folder.rsplit("=", 1)[1]): folder for folder in finished_folders(spark, f"{registry}/version=*")}
+    if not versions:
         return None, 0
-    version = stored.agg(F.max("version")).collect()[0][0]
-    return stored.filter(F.col("version") == version).drop("version"), int(version)
+    return spark.read.parquet(versions[max(versions)]), max(versions)

@@ -3,7 +3,8 @@
 A file's lines come as a DataFrame with a ``line`` column and sort columns. A single file (one GFA,
 one graph VCF) is written by one task after a range-partitioned sort, which is inherent to having
 one file. Per-group files (one GFF3 per genome, one VCF per sample) are written with
-``partitionBy``, so each group is written by its own tasks in parallel.
+``partitionBy``, so each group is written by its own tasks in parallel. Every writer needs a new
+folder: one that exists is an error, never replaced.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], compression: str | None = None) -> None:
     """One text file (in folder ``path``) holding ``line`` in ``order``."""
-    writer = lines.repartition(1).sortWithinPartitions(*order).select("line").write.mode("overwrite")
+    writer = lines.repartition(1).sortWithinPartitions(*order).select("line").write
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -26,14 +27,14 @@ def write_lines_by(lines: DataFrame, path: str, by: Sequence[str], order: Sequen
                    compression: str | None = None) -> None:
     """One text file per value of ``by`` (as ``by=value`` folders), lines in ``order``."""
     d = lines.repartition(*[F.col(c) for c in by]).sortWithinPartitions(*by, *order).select(*by, "line")
-    writer = d.write.mode("overwrite").partitionBy(*by)
+    writer = d.write.partitionBy(*by)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
 def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:
-    df.write.mode("overwrite").option("sep", "\t").option("header", header).option("emptyValue", "").csv(path)
+    df.write.option("sep", "\t").option("header", header).option("emptyValue", "").csv(path)
 
 
 def write_sample_sheet(samples: DataFrame, path: str) -> bool:
@@ -45,7 +46,7 @@ def write_sample_sheet(samples: DataFrame, path: str) -> bool:
         return False
     (samples.select(F.col("sample_id").alias("SampleID"), F.col("r1").alias("R1"), F.coalesce("r2", F.lit("")).alias("R2"))
      .repartition(1).sortWithinPartitions("SampleID")
-     .write.mode("overwrite").option("header", True).option("emptyValue", "").option("quoteAll", False).csv(path))
+     .write.option("header", True).option("emptyValue", "").option("quoteAll", False).csv(path))
     return True
 
 

@@ -5,6 +5,7 @@ import os
 import pandas as pd
 
 from pangenome_spark.plans import writers as W
+from pangenome_spark.sinks.tables import read_by_sample
 from tests.test_annotation import GOLDEN_GFF
 from tests.util import golden_graph_dir, write_tables
 
@@ -59,19 +60,15 @@ def test_vcfs(spark, sf_dir, tmp_path):
 
 
 def test_cohort_upsert_replaces_only_recalled(spark, sf_dir, tmp_path):
-    from pyspark.sql import functions as F
     out = str(tmp_path / "cohort")
     W.upsert_cohort(spark, sf_dir, out)
-    stored = spark.read.parquet(out)
+    stored = read_by_sample(spark, out)
     names = sorted(r[0] for r in stored.select("sample_id").distinct().collect())
     total = stored.count()
-    first = stored.filter(F.col("sample_id") == names[0]).count()
-    untouched = sorted(os.listdir(f"{out}/sample_id={names[1]}"))
+    files = {f for f in glob.glob(f"{out}/**", recursive=True)}
     W.upsert_cohort(spark, sf_dir, out, samples=[names[0]])
-    assert sorted(os.listdir(f"{out}/sample_id={names[1]}")) == untouched
-    again = spark.read.parquet(out)
-    assert again.count() == total
-    assert again.filter(F.col("sample_id") == names[0]).count() == first
+    assert files < {f for f in glob.glob(f"{out}/**", recursive=True)}
+    assert read_by_sample(spark, out).count() == total
 
 
 def test_registry_upsert_is_idempotent(spark, sf_dir, tmp_path):
