@@ -82,7 +82,7 @@ def path_alleles(steps: DataFrame, nodes: DataFrame, sites: DataFrame) -> DataFr
 
     Other boundaries may stand between the two: a path that moves a segment elsewhere still has an
     allele at every site whose L it visits before R. Only steps inside a site are read and joined.
-    Output: path_name, genome, haplotype, contig, L, R, seq (possibly empty), inner (the steps).
+    Output: path_name, genome, haplotype, contig, L, R, their steps pL and pR, seq (possibly empty), inner (the steps).
     """
     ends = sites.select("contig", "L", "R", F.explode(F.array(
         F.struct(F.col("L").alias("node_id"), F.lit(True).alias("is_left")),
@@ -102,7 +102,7 @@ def path_alleles(steps: DataFrame, nodes: DataFrame, sites: DataFrame) -> DataFr
                 F.array_sort(F.collect_list(F.struct("step_idx", "node_id", "is_rev"))).alias("inner")))
     empty = F.array().cast("array<struct<step_idx:bigint,node_id:bigint,is_rev:boolean>>")
     return (pairs.join(seqs, ["path_name", "pL"], "left")
-            .select("path_name", "genome", "haplotype", "contig", "L", "R", F.coalesce(F.col("seq"), F.lit("")).alias("seq"),
+            .select("path_name", "genome", "haplotype", "contig", "L", "R", "pL", "pR", F.coalesce(F.col("seq"), F.lit("")).alias("seq"),
                     F.coalesce(F.col("inner"), empty).alias("inner")))
 
 
@@ -110,7 +110,8 @@ def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = F
     """Sites with their alleles, and each path's allele.
 
     Returns ``alleles`` (site_id, contig, pos, allele_idx, seq, L, R) and ``calls`` (site_id,
-    path_name, genome, haplotype, contig, allele_idx) for every path that visits L then R. With
+    path_name, genome, haplotype, contig, allele_idx, and the steps pL and pR of L and R along the
+    oriented path) for every path that visits L then R. With
     ``with_walks`` also ``allele_walks`` (site_id, allele_idx, walk): the steps from L to R that a
     path carrying the allele takes (the first such path by name).
     """
@@ -139,7 +140,7 @@ def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = F
     alleles = materialize(alleles)
     carried = per_path.join(alleles.select("contig", "L", "R", "site_id", "allele_idx", F.col("raw_seq").alias("seq")),
                             ["contig", "L", "R", "seq"])
-    calls = carried.select("site_id", "path_name", "genome", "haplotype", "contig", "allele_idx")
+    calls = carried.select("site_id", "path_name", "genome", "haplotype", "contig", "allele_idx", "pL", "pR")
     if not with_walks:
         return alleles.drop("raw_seq"), calls
     step = "struct<node_id:bigint,is_rev:boolean>"
@@ -151,6 +152,25 @@ def variant_sites(graph: Graph, reference: str = REFERENCE, with_walks: bool = F
     return alleles.drop("raw_seq"), calls, walks
 
 
+def lifted_sites(calls: DataFrame, steps: DataFrame, nodes: DataFrame, reference: str = REFERENCE) -> DataFrame:
+    """Where each non-reference path has each site: the stretch between L and R in the contig's own coordinates.
+
+    A path that crosses a site several times gives its crossing with the lowest allele, then the first.
+    """
+    per = steps.groupBy("path_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_rev").alias("nrev"))
+    d = calls.filter(F.col("genome") != reference).join(per, "path_name").withColumn("same_strand", F.col("nrev") * 2 <= F.col("n"))
+    before = F.when(F.col("same_strand"), F.col("pL")).otherwise(F.col("n") - 1 - F.col("pR"))
+    after = F.when(F.col("same_strand"), F.col("pR")).otherwise(F.col("n") - 1 - F.col("pL"))
+    offsets = step_offsets(steps.filter(F.col("genome") != reference), nodes)
+    d = (d.withColumn("before", before).withColumn("after", after)
+         .join(offsets.select("path_name", F.col("step_idx").alias("before"), F.col("end").alias("from")), ["path_name", "before"])
+         .join(offsets.select("path_name", F.col("step_idx").alias("after"), F.col("start").alias("to")), ["path_name", "after"]))
+    first = F.min(F.struct("allele_idx", "from", "to", "same_strand")).alias("c")
+    return d.groupBy("site_id", "genome", "haplotype", "contig", "path_name").agg(first).select(
+        "site_id", "genome", "haplotype", "contig", "path_name", F.col("c.from").alias("start"), F.col("c.to").alias("end"),
+        "c.same_strand", "c.allele_idx")
+
+
 def genotype_grid(alleles: DataFrame, calls: DataFrame, walks: DataFrame, reference: str = REFERENCE) -> DataFrame:
     """Allele index of every non-reference path at every site of its contig (null when the path
     does not cross the site)."""

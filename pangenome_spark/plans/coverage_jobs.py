@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pangenome_spark.operators import calling as C
@@ -160,6 +160,28 @@ def cohort_genotype_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _calls(spark, data_dir, keep_all=True).select("site_id", "sample_id", "contig", "pos", "gt", "dp", "gq")
 
 
+def sample_genome_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each assembled haplotype explains each sample: the share of the sample's called sites where
+    one of its two alleles is the haplotype's. Exposes swapped samples."""
+    g = graph_from_tables(spark, data_dir)
+    aln = _alignments(spark, data_dir)
+    alleles, carried, walks = S.variant_sites(g, with_walks=True)
+    support = C.allele_support(C.allele_edges(walks), V.edge_coverage(aln), _samples(aln))
+    called = C.genotype(support).filter(F.col("gt") != "./.").select(
+        "sample_id", "site_id", F.split("gt", "/").cast("array<int>").alias("alleles"))
+    entry = ["genome", "haplotype"]
+    reference = (alleles.select("site_id").distinct()
+                 .select("site_id", F.lit(S.REFERENCE).alias("genome"), F.lit(0).alias("haplotype"), F.lit(0).alias("allele_idx")))
+    of_haplotype = (S.genotype_grid(alleles, carried, g.walks).filter(F.col("allele_idx").isNotNull())
+                    .select("site_id", *entry, "allele_idx").unionByName(reference))
+    per = called.join(of_haplotype, "site_id").groupBy("sample_id", *entry).agg(
+        F.count(F.lit(1)).alias("sites"), F.count_if(F.array_contains("alleles", F.col("allele_idx"))).alias("matches"))
+    d = for_each(_samples(aln), g.walks, *entry).join(per, ["sample_id", *entry], "left").na.fill(0, ["sites", "matches"])
+    d = d.withColumn("concordance", F.when(F.col("sites") > 0, F.col("matches") / F.col("sites")))
+    best_first = Window.partitionBy("sample_id").orderBy(F.col("concordance").desc_nulls_last(), *entry)
+    return d.withColumn("rank", F.row_number().over(best_first))
+
+
 def site_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allele counts and frequencies per site over called genotypes."""
     alleles, support = _support(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pangenome_spark.operators import sites as S
 from pangenome_spark.operators.intervals import interval_join
+from pangenome_spark.operators.paths import graph_steps
 from pangenome_spark.sources.gff3 import unique_features
 from pangenome_spark.sources.gfa import graph_from_tables
 from pangenome_spark.sources.tables import read_table
@@ -33,6 +34,12 @@ def graph_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.genotype_grid(alleles, calls, g.walks)
 
 
+def lift_sites_to_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site in each assembled genome's own coordinates, so that calls can be read there."""
+    g, _, calls = _sites(spark, data_dir)
+    return S.lifted_sites(calls, graph_steps(g), g.nodes)
+
+
 def genome_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites where each non-reference path differs from the reference, by kind (snv, mnv,
     insertion, deletion)."""

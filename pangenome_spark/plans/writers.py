@@ -81,6 +81,13 @@ def write_reads(spark: SparkSession, data_dir: str, out: str) -> None:
     sample_jobs.quarantined_fastq_records(spark, data_dir).write.parquet(f"{out}/quarantine")
 
 
+def write_unmapped_reads(spark: SparkSession, data_dir: str, out: str) -> None:
+    """One FASTQ file per sample and mate (``sample_id=S/mate=M`` folders) with the reads that fit no path."""
+    reads = sample_jobs.export_unmapped_reads(spark, data_dir)
+    record = F.concat_ws("\n", F.concat(F.lit("@"), "name"), "seq", F.lit("+"), "qual")
+    write_lines_by(reads.withColumn("line", record), out, ["sample_id", "mate"], ["read_idx"])
+
+
 def sheet_sample_count(spark: SparkSession, data_dir: str) -> int:
     return sheet_samples(read_table(spark, data_dir, "sheet_lines")).count()
 
