@@ -60,3 +60,17 @@ def path_tiles(offsets: DataFrame, nodes: DataFrame, tile: int = TILE) -> DataFr
     return (pieces.groupBy("path_name", "t")
             .agg(ordered_concat(F.collect_list(F.struct("lo", "piece")), "lo", "piece").alias("seq"))
             .select("path_name", (F.col("t") * tile).cast("long").alias("start"), "seq"))
+
+
+def path_stretches(spans: DataFrame, tiles: DataFrame, tile: int = TILE) -> DataFrame:
+    """Add ``seq`` to ``spans``: the bases [start, end) of ``path_name``, counted from the path's first base."""
+    on = ["path_name", "start", "end"]
+    at = F.explode(F.sequence(F.floor(F.col("start") / tile), F.floor((F.col("end") - 1) / tile)))
+    d = (spans.select(*on).distinct().filter(F.col("end") > F.col("start")).withColumn("t", at)
+         .withColumn("t", (F.col("t") * tile).cast("long"))
+         .join(tiles.select("path_name", F.col("start").alias("t"), F.col("seq").alias("whole")), ["path_name", "t"]))
+    lo = F.greatest("start", "t")
+    piece = F.substring("whole", (lo - F.col("t") + 1).cast("int"), (F.least("end", F.col("t") + tile) - lo).cast("int"))
+    seqs = d.select(*on, lo.alias("lo"), piece.alias("piece")).groupBy(*on).agg(
+        ordered_concat(F.collect_list(F.struct("lo", "piece")), "lo", "piece").alias("seq"))
+    return spans.join(seqs, on, "left").withColumn("seq", F.coalesce("seq", F.lit("")))

@@ -3,7 +3,7 @@
 import pandas as pd
 
 from pangenome_spark.operators.paths import path_tiles, step_offsets, walk_steps
-from pangenome_spark.plans import assembly_jobs, coverage_jobs, sample_jobs, sites_jobs
+from pangenome_spark.plans import annotation_jobs, assembly_jobs, coverage_jobs, sample_jobs, sites_jobs
 from pangenome_spark.plans.writers import write_unmapped_reads
 from pangenome_spark.sources.gfa import graph_from_tables
 from tests.test_writers import read_text
@@ -60,3 +60,12 @@ def test_unmapped_reads(spark, data_root, tmp_path):
     assert want and rows_of(sample_jobs.export_unmapped_reads(spark, d)) == want
     write_unmapped_reads(spark, d, str(tmp_path / "fq"))
     assert len(read_text(str(tmp_path / "fq"))) == 4 * len(want)
+
+
+def test_gene_haplotypes_hold_every_copy(spark, sf_dir):
+    got = annotation_jobs.gene_haplotypes(spark, sf_dir).toPandas()
+    source = {r.line_no: r.seq for r in assembly_jobs.feature_sequences(spark, sf_dir).collect()}
+    first = got[got.allele_idx == 0]
+    assert len(first) and all(source[r.line_no] == r.seq and "HR1" in r.genomes for r in first.itertuples())
+    moved = annotation_jobs.transfer_annotation(spark, sf_dir).toPandas().groupby("line_no").size()
+    assert all(n == 1 + moved.get(line, 0) for line, n in got.groupby("line_no").copies.sum().items())
