@@ -1,9 +1,13 @@
 """Replaces personal data and secrets in texts with surrogates of the same kind and format.
 
 Found are e-mail addresses, IPv4 addresses, phone and card numbers, keys and passwords, and names after a
-title such as ``Mrs``. A surrogate has the original's length, punctuation, letter case and script. Numbers
-keep leading zeros, a phone number its country code, a card number the validity of its check digit, an
-e-mail address its top-level domain, a name its title and last letter, and so its gender.
+title such as ``Mrs``, with every other mention of their words in the same text. A surrogate has the original's
+length, punctuation, letter case and script. Numbers keep leading zeros, a phone number its country code, a card
+number the validity of its check digit, an e-mail address its top-level domain, a name its title and, in scripts
+with letter case, the last letter of each word, and so its gender.
+
+Each word of a name is replaced on its own, so ``Mrs Maria Petrova``, ``Mrs Petrova`` and ``Petrova`` keep a common
+surname. A shorter name counts as the person whose fuller name stands nearest before it in the text, or else after it.
 
 Surrogates come from a keyed permutation of all strings of one format. One entity therefore has the same
 surrogate everywhere, however it is spaced or capitalised, two entities never share one, and none is its
@@ -16,8 +20,10 @@ results. All columns are kept, apart from an old ``private_entities``; an empty
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from math import prod
 
@@ -29,8 +35,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from pangenome_spark.llm.storage import save
 from pangenome_spark.sources.tables import read_table
 
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mister", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Doña",
-          "г-н", "г-жа", "Господин", "Госпожа", "Κύριος", "Κυρία")
+TITLES = ("Mr", "Mrs", "Ms", "Mx", "Miss", "Mister", "Dr", "Doctor", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Mme",
+          "Mlle", "Señor", "Señora", "Señorita", "Sr", "Sra", "Srta", "Dra", "Doña", "г-н", "г-жа", "Господин", "Госпожа", "Доктор",
+          "Профессор", "Κύριος", "Κυρία", "Δρ")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBERS = re.compile("|".join((
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+)",
@@ -40,14 +47,43 @@ _NUMBERS = re.compile("|".join((
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))",
     r"(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))",
 )))
-_NAMES = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.?\s(?P<name>[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+){{0,2}})")
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?\s"
+_CAPITAL = r"[^\W\d_a-zà-ÿа-яα-ω]"
+#: Chinese characters and Korean syllables: a name has few, and no space need follow it.
+_SYLLABLE = "[\u3400-\u9fff\uac00-\ud7a3]"
+_NAME = rf"(?:{_SYLLABLE}{{1,4}}|(?:{_CAPITAL}\. ?)*(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+)"
+_NAMES = re.compile(rf"(?<!\w)(?:{_TITLE})+(?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})")
+_WORD = re.compile(r"[^\W\d_]+")
 _HAS_NUMBER = re.compile(r"[@\d]")
 
 #: Letters are replaced within their group, so that names stay pronounceable and keep their script.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω",
              "βγδζθκλμνξπρστφχψ")
 _LETTERS = {c: letters for letters in ALPHABETS for c in letters}
-ENTITIES = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("surrogate", StringType()).add("entity", LongType()))
+#: Ranges of code points whose letters replace each other; other letters stay within their 128 neighbours.
+_WIDE = ((0x4E00, 0xA000), (0xAC00, 0xD7A4))
+ENTITIES = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("surrogate", StringType())
+                     .add("entity", LongType()).add("original", LongType()))
+
+
+def _script(c: str) -> str:
+    return unicodedata.name(c, "").split(" ")[0]
+
+
+@functools.cache
+def _other_letters(low: int, high: int, script: str) -> str:
+    """The letters of a script in a range that are in none of ``ALPHABETS`` and survive a change of case."""
+    return "".join(c for c in map(chr, range(low, high)) if c.isalpha() and c not in _LETTERS and _script(c) == script
+                   and c.lower() == c and len(c.upper()) == 1 and c.upper().lower() == c)
+
+
+def _letters(c: str) -> str:
+    """What a lower-case letter may turn into; empty for anything else."""
+    if c in _LETTERS or c.isascii() or not c.isalpha():
+        return _LETTERS.get(c, "")
+    block = ord(c) & ~127
+    found = _other_letters(*next((x for x in _WIDE if x[0] <= ord(c) < x[1]), (block, block + 128)), _script(c))
+    return found if c in found else ""
 
 
 class Surrogates:
@@ -86,29 +122,34 @@ class Surrogates:
         return out[::-1]
 
     def entity(self, kind: str, text: str) -> int:
-        """A keyed number for what a string names, whatever its spacing and letter case."""
+        """A keyed number for what a string names, whatever its letter case and a number's spacing."""
         plain = re.sub(r"\D", "", text) if kind in ("phone", "card") else text.lower()
         return self._number(1 << 63, kind, plain)
 
     def surrogate(self, kind: str, text: str) -> str:
+        if kind == "name":
+            return _WORD.sub(lambda word: self._surrogate(kind, word[0]), text)
+        return self._surrogate(kind, text)
+
+    def _surrogate(self, kind: str, text: str) -> str:
         if kind == "address":
             octets = text.split(".")
             least = [(0, 10, 100)[len(x) - 1] for x in octets]
             bases = [(10, 90, 156)[len(x) - 1] for x in octets]
             new = self._replaced([(int(x) - y, b) for x, y, b in zip(octets, least, bases, strict=True)], f"address {bases}")
             return ".".join(str(x + y) for x, y in zip(new, least, strict=True))
-        chars, lower = list(text), text.lower()
+        chars, lower = list(text), "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         places, tables = [], []
         kept = _kept_positions(kind, text)
         hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", lower)
-        for k, c in enumerate(lower if len(lower) == len(text) else text):
+        for k, c in enumerate(lower):
             first = not places and kind in ("phone", "card")
             if k in kept:
                 continue
             if c.isascii() and c.isdigit():
                 table = "0123456789abcdef" if hexadecimal else "0" if first and c == "0" else "123456789" if first else "0123456789"
             else:
-                table = "0123456789abcdef" if hexadecimal else _LETTERS.get(c, "")
+                table = "0123456789abcdef" if hexadecimal else _letters(c)
             if table:
                 places.append(k)
                 tables.append(table)
@@ -117,7 +158,7 @@ class Surrogates:
         new = self._replaced([(t.index(lower[k]), len(t)) for k, t in zip(places, tables, strict=True)],
                              f"{kind} {fixed} {check} {''.join(t[0] for t in tables)}")
         for k, table, digit in zip(places, tables, new, strict=True):
-            chars[k] = table[digit].upper() if text[k] != lower[k] else table[digit]
+            chars[k] = table[digit].upper().replace("SS", "ẞ") if text[k] != lower[k] else table[digit]
         if kind == "card":
             last = max(k for k, c in enumerate(chars) if c.isdigit())
             chars[last] = "0"
@@ -140,7 +181,7 @@ def _kept_positions(kind: str, text: str) -> set[int]:
         reserved = re.search(r"(?:(?<=[@.])example)?\.\w+$", text, re.IGNORECASE)
         return set(range(reserved.start(), len(text)))
     if kind == "name":
-        return {m.end() - 1 for m in re.finditer(r"\w+", text)}
+        return {len(text) - 1} if len(text) > 1 and text[-1].lower() != text[-1].upper() else set()
     return set()
 
 
@@ -155,15 +196,52 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
     for item in sorted(found, key=lambda x: x[1:]):
         if not out or item[1] >= out[-1][2]:
             out.append(item)
+    if names := [text[start:end] for kind, start, end in out if kind == "name"]:
+        out = sorted(out + _other_mentions(text, names, out), key=lambda x: x[1])
+    return out
+
+
+def _other_mentions(text: str, names: list[str], found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Where words of ``names`` stand outside the places ``found``; neighbouring words are one mention."""
+    # after an initial's full stop may stand the next sentence, whose first word the text also has in lower case
+    common = set(_WORD.findall(text)) if any("." in name for name in names) else set()
+    words = {word for name in names for stop, word in re.findall(r"(\. ?)?([^\W\d_]+)", name)
+             if len(word) > 1 and not (stop and word.lower() in common)}
+    unspaced = sorted((word for word in words if re.match(_SYLLABLE, word)), key=len, reverse=True)
+    words |= {word.upper() for word in words}
+    pattern = re.compile("|".join([*unspaced, _SYLLABLE, _WORD.pattern]))
+    out: list[tuple[str, int, int]] = []
+    for low, high in zip([0, *(end for _, _, end in found)], [*(start for _, start, _ in found), len(text)], strict=True):
+        joined = False
+        for m in pattern.finditer(text, low, high):
+            if m[0] not in words:
+                joined = False
+            elif joined and text[out[-1][2]:m.start()] in (" ", "-"):
+                out[-1] = ("name", out[-1][1], m.end())
+            else:
+                out.append(("name", *m.span()))
+                joined = True
+    return out
+
+
+def full_names(names: list[str]) -> list[str]:
+    """For each name of a text, in order, the fullest name of the same person, in lower case."""
+    split = [tuple(_WORD.findall(name.lower())) for name in names]
+    person = {word: name for name in sorted(reversed(split), key=len) for word in name}
+    out = []
+    for name in split:
+        if not set(name) <= set(person[name[-1]]):
+            person |= dict.fromkeys(name, name)
+        out.append(" ".join(person[name[-1]]))
     return out
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with private strings replaced, and ``private_entities``: kind, start, surrogate, and a keyed
-    number of the entity."""
+    """``docs`` with private strings replaced, and ``private_entities``: kind, start, surrogate, and keyed
+    numbers of the entity and of the string replaced."""
     kept = docs.drop("private_entities")
     at, kind = kept.columns.index("text"), pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("surrogate", pa.string()),
-                                                               ("entity", pa.int64())]))
+                                                               ("entity", pa.int64()), ("original", pa.int64())]))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surrogates = Surrogates(key)
@@ -171,9 +249,13 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
             texts, entities = batch.column(at).to_pylist(), []
             for row, text in enumerate(texts):
                 found, parts, end = [], [], 0
-                for what, start, stop in find_private(text or ""):
-                    new = surrogates.surrogate(what, text[start:stop])
-                    found.append({"kind": what, "start": start, "surrogate": new, "entity": surrogates.entity(what, text[start:stop])})
+                private = find_private(text or "")
+                people = iter(full_names([text[start:stop] for what, start, stop in private if what == "name"]))
+                for what, start, stop in private:
+                    old = text[start:stop]
+                    new, original = surrogates.surrogate(what, old), surrogates.entity(what, old)
+                    entity = surrogates.entity(what, next(people)) if what == "name" else original
+                    found.append({"kind": what, "start": start, "surrogate": new, "entity": entity, "original": original})
                     parts += [text[end:start], new]
                     end = stop
                 if found:
@@ -187,9 +269,9 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def shared_surrogates(replaced: DataFrame) -> DataFrame:
-    """Surrogates that stand for more than one entity; there should be none."""
-    entities = replaced.select(F.explode("private_entities").alias("e")).select("e.kind", F.lower("e.surrogate").alias("surrogate"), "e.entity")
-    return (entities.groupBy("kind", "surrogate").agg(F.min("entity").alias("low"), F.max("entity").alias("high"))
+    """Surrogates that stand for more than one original string; there should be none."""
+    entities = replaced.select(F.explode("private_entities").alias("e")).select("e.kind", F.lower("e.surrogate").alias("surrogate"), "e.original")
+    return (entities.groupBy("kind", "surrogate").agg(F.min("original").alias("low"), F.max("original").alias("high"))
             .filter("low < high").select("kind", "surrogate"))
 
 
@@ -197,7 +279,7 @@ def replace_private_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``with_surrogates`` as a saved table whose surrogates have been checked to be distinct."""
     replaced = save(with_surrogates(docs, key), "surrogates")
     if shared := shared_surrogates(replaced).head(5):
-        raise ValueError(f"surrogates that stand for several entities: {shared}")
+        raise ValueError(f"surrogates that stand for several originals: {shared}")
     return replaced
 
 
