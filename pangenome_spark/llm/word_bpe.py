@@ -4,7 +4,8 @@ The vocabulary's tokenizer drops white space and never merges across it, nor bet
 punctuation. So texts are split there, every distinct word is encoded once, and its ids are joined back
 to each position where it stands. A worker keeps the table of the words it has met: a table of the whole corpus
 would have to be joined with every word position, which moves many times the size of the texts. The
-table holds at most ``TABLE_WORDS`` words at a time; a word seen again later is encoded again.
+table holds at most ``TABLE_WORDS`` words at a time; a word seen again later is encoded again. A long text is
+encoded in pieces, so it may have any number of distinct words.
 
 Decoding looks up each id's piece and joins the pieces with spaces, as the tokenizer does without a decoder.
 
@@ -29,12 +30,14 @@ from tokenizers import Tokenizer
 from pangenome_spark.llm.words import CHUNK_BYTES, code_words
 from pangenome_spark.sources.tables import read_table
 
-#: More than the distinct words of one chunk of text.
+#: More than the distinct words of two chunks of text, the most that is encoded together.
 TABLE_WORDS = 1 << 21
 #: Documents encoded or decoded together.
 SLICE_ROWS = 500
 VOCABULARY = "word_bpe_49k.json"
 _SPECIAL = re.compile(r"oftext\|>", re.IGNORECASE)
+#: Ends where one word ends and another may start: after white space, or between a letter and punctuation.
+_BREAK = re.compile(rb"[\t-\r ]|[A-Za-z](?=[!-&(-/:-@[-`{-~])|[!-&(-/:-@[-`{-~](?=[A-Za-z])")
 
 
 def load_tokenizer(tokenizer_dir: str) -> Tokenizer:
@@ -44,6 +47,16 @@ def load_tokenizer(tokenizer_dir: str) -> Tokenizer:
     return tokenizer
 
 
+def _pieces(data: bytes) -> Iterator[bytes]:
+    """Pieces of one chunk and the rest of its last word."""
+    at = 0
+    while at < len(data):
+        found = _BREAK.search(data, at + CHUNK_BYTES - 1)
+        end = found.end() if found else len(data)
+        yield data[at:end]
+        at = end
+
+
 class WordTable:
     """Ids of distinct words, found by the words' hashes."""
 
@@ -114,17 +127,21 @@ class WordTable:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        held: list[bytes | None] = []
+        held: list[bytes] = []
         size = 0
         for text in texts:
-            whole = text is not None and _SPECIAL.search(text)
-            held.append(None if whole else (text or "").encode())
-            size += len(held[-1] or b"")
-            if whole or size > CHUNK_BYTES:
-                yield from self._joined(held[:-1] if whole else held)
-                if whole:
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            data, whole = (text or "").encode(), _SPECIAL.search(text or "")
+            alone = whole or len(data) > CHUNK_BYTES
+            if not alone:
+                held.append(data)
+                size += len(data)
+            if alone or size > CHUNK_BYTES:
+                yield from self._joined(held)
                 held, size = [], 0
+            if whole:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            elif alone:
+                yield np.concatenate([ids for piece in _pieces(data) for ids in self._joined([piece])])
         yield from self._joined(held)
 
     def _joined(self, texts: list[bytes]) -> Iterator[np.ndarray]:
