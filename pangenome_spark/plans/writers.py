@@ -1,7 +1,7 @@
 """Writing job results as the files a pangenome workflow delivers.
 
-Each writer takes (spark, data_dir, out) and writes under ``out``; single files are written by one
-task after a sort (the format is one file), per-genome and per-sample files by ``partitionBy``.
+Each writer takes (spark, data_dir, out) and writes under ``out``; a single GFF3, GAF or VCF text is
+written as part files that follow each other in name order, per-genome and per-sample files by ``partitionBy``.
 No writer removes or replaces an earlier output.
 """
 

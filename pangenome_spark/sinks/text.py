@@ -1,8 +1,8 @@
 """Text outputs.
 
-A file's lines come as a DataFrame with a ``line`` column and sort columns. A single file (one GFA,
-one graph VCF) is written by one task after a range-partitioned sort, which is inherent to having
-one file. Per-group files (one GFF3 per genome, one VCF per sample) are written with
+A file's lines come as a DataFrame with a ``line`` column and sort columns. A single text (one GFA,
+one graph VCF) is sorted by ranges and written as part files, one for each range: a small text has one,
+and those of a large one, joined in name order, are the file, also when they are gzip files. Per-group files (one GFF3 per genome, one VCF per sample) are written with
 ``partitionBy``, so each group is written by its own tasks in parallel. Every writer needs a new
 folder: one that exists is an error, never replaced.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], compression: str | None = None) -> None:
-    """One text file (in folder ``path``) holding ``line`` in ``order``."""
-    writer = lines.repartition(1).sortWithinPartitions(*order).select("line").write
+    """One text (part files in folder ``path``, in name order) holding ``line`` in ``order``."""
+    writer = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line").write
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

@@ -6,6 +6,7 @@ import pandas as pd
 
 from pangenome_spark.plans import writers as W
 from pangenome_spark.sinks.tables import read_by_sample
+from pangenome_spark.sinks.text import write_lines
 from tests.test_annotation import GOLDEN_GFF
 from tests.util import golden_graph_dir, write_tables
 
@@ -26,6 +27,20 @@ def test_subset_file(spark, sf_dir, tmp_path):
     assert lines[0] == "##gff-version 3" and len(glob.glob(f"{out}/part-*.gz")) == 1
 
 
+def test_large_text_is_written_in_ordered_parts(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small parts stay apart, as large ones do
+    try:
+        lines = spark.range(999, -1, -1).selectExpr("id DIV 300 AS section", "id AS pos", "CAST(id AS string) AS line")
+        write_lines(lines, str(tmp_path / "out"), ["section", "pos"], compression="gzip")
+    finally:
+        spark.conf.set(setting, before)
+    parts = sorted(glob.glob(f"{tmp_path}/out/part-*.gz"))
+    joined = b"".join(open(part, "rb").read() for part in parts)
+    assert len(parts) > 1 and gzip.decompress(joined).decode().split() == [str(k) for k in range(1000)]
+
+
 def test_per_target_gff3_and_matrix(spark, tmp_path):
     d = golden_graph_dir(tmp_path)
     write_tables(d, {"gff_lines": pd.DataFrame({"file": "a", "line_no": range(len(GOLDEN_GFF)), "text": GOLDEN_GFF})})
