@@ -28,10 +28,12 @@ def counted_alignments(alignments: DataFrame, min_mapq: int = 0) -> DataFrame:
 def alignment_node_spans(counted: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per alignment step: sample_id, node_id, node_start, node_end (covered forward node range)
     and mm (mismatched node positions inside it). Alignments without offsets place no bases."""
-    # steps travel with a 128-bit key of their alignment instead of its walk and mismatches
+    # steps travel with a 128-bit key of their alignment instead of its walk and mismatches; hashing the
+    # columns themselves would give a null and an empty list the same key, so their text is hashed
     keys = ["key_a", "key_b"]
-    placed = counted.filter(F.col("walk_start").isNotNull() & F.col("walk_end").isNotNull()).select(
-        "*", F.xxhash64(*ALIGNMENT_COLUMNS).alias("key_a"), F.xxhash64(F.lit(1), *ALIGNMENT_COLUMNS).alias("key_b"))
+    placed = counted.filter(F.col("walk_start").isNotNull() & F.col("walk_end").isNotNull())
+    placed = placed.withColumn("_text", F.to_json(F.struct(*ALIGNMENT_COLUMNS))).select(
+        *ALIGNMENT_COLUMNS, F.xxhash64("_text").alias("key_a"), F.xxhash64(F.lit(1), "_text").alias("key_b"))
     steps = placed.select(*keys, F.posexplode("walk").alias("k", "st")).select(
         *keys, "k", F.col("st.node_id").alias("node_id"), F.col("st.is_rev").alias("is_rev"))
     steps = steps.join(nodes.select("node_id", "len"), "node_id", "left").withColumn("len", F.coalesce("len", F.lit(0)))

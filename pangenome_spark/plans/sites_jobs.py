@@ -61,7 +61,9 @@ def feature_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id", F.col("contig").alias("s_contig"), (F.col("pos") - 1).alias("s_start"),
         (F.col("pos") - 1 + F.length("seq")).alias("s_end"), F.col("seq").alias("ref"))
     hits = interval_join(feats, ref, [("f_contig", "s_contig")], ("f_start", "f_end"), ("s_start", "s_end"))
-    pc = calls.filter((F.col("genome") != S.REFERENCE) & (F.col("allele_idx") > 0)).select("site_id", "path_name", "allele_idx")
+    # a path that crosses a site several times has its lowest allele there, as in the genotypes
+    pc = (calls.filter(F.col("genome") != S.REFERENCE).groupBy("site_id", "path_name").agg(F.min("allele_idx").alias("allele_idx"))
+          .filter("allele_idx > 0"))
     a = alleles.select("site_id", "allele_idx", "seq")
     d = hits.join(pc, "site_id").join(a, ["site_id", "allele_idx"])
     return d.select("line_no", "feature_id", "site_id", "path_name", F.col("allele_idx").cast("int"),

@@ -121,3 +121,12 @@ def test_reverse_complemented_reads_give_same_coverage(spark, golden, tmp_path):
     write_tables(str(tmp_path / "flip"), {"read_alignments": (golden_alignments(flipped), ALN_SCHEMA)})
     b = spark.read.parquet(str(tmp_path / "flip" / "read_alignments.parquet"))
     assert rows_of(V.base_coverage(a, nodes)) == rows_of(V.base_coverage(b, nodes))
+
+
+def test_alignments_that_differ_in_a_null_list_stay_apart(spark, golden, tmp_path):
+    rows = pd.concat([golden_alignments([("a", ">1>2", 0, 5, 60)])] * 2)
+    rows["mismatches"] = [None, []]
+    d = write_tables(str(tmp_path / "nulls"), {"read_alignments": (rows, ALN_SCHEMA)})
+    nodes = spark.read.parquet(f"{golden}/gfa_segments.parquet").selectExpr("node_id", "seq", "length(seq) AS len")
+    runs = rows_of(V.base_coverage(spark.read.parquet(f"{d}/read_alignments.parquet"), nodes))
+    assert [r[1:] for r in runs] == [(1, 0, 4, 2), (2, 0, 1, 2)]

@@ -90,3 +90,8 @@ def test_status_reasons(spark, tmp_path):
     got = {r[0]: (r[1], r[2]) for r in rows_of(J.sample_run_status(spark, d))}
     assert got == {"ok": ("SUCCESS", None), "": ("FAILED", "blank_id"), "nor1": ("FAILED", "missing_r1"),
                    "dup": ("FAILED", "conflicting_rows"), "empty": ("FAILED", "no_reads")}
+
+
+def test_quotes_are_undone_inside_quoted_fields_only(spark):
+    rows = rows_of(sheet_rows(sheet(spark, ["SampleID,R1,R2", 'a""b,c.fq,', '"x ""1"", y", "d,e.fq",f""g.fq'])))
+    assert [r[1:4] for r in rows] == [('a""b', "c.fq", None), ('x "1", y', 'd,e.fq', 'f""g.fq')]

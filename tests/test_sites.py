@@ -92,3 +92,14 @@ def test_vcf_keeps_the_place_of_a_missing_haplotype(spark, tmp_path):
     lines = [r.line for r in J.export_graph_vcf(spark, d).collect()]
     assert [x for x in lines if x.startswith("#CHROM")][0].split("\t")[9:] == ["far", "two"]
     assert [x.split("\t")[9:] for x in lines if not x.startswith("#")] == [[".", "1|."]]
+
+
+def test_path_crossing_a_site_twice_has_one_allele(spark, tmp_path):
+    d = golden_graph_dir(tmp_path)
+    walks = pd.DataFrame({
+        "sample": ["HR1", "alt1", "alt3"], "hap": [0] * 3, "seq_id": ["chrI"] * 3, "seq_start": [0] * 3, "seq_end": [22, 9, 18],
+        "walk": [">1>2>4>5>6>7>8", ">1>3>4", ">1>3>4>1>2>4"]})
+    gene = "chrI\tx\tgene\t1\t22\t.\t+\t.\tID=g"
+    write_tables(d, {"gfa_walks": walks, "gff_lines": pd.DataFrame({"file": ["a"], "line_no": [1], "text": [gene]})})
+    assert rows_of(J.feature_variants(spark, d)) == [(1, "g", ">1>4", "alt1#0#chrI", 1, "substitution")]
+    assert {(r[1], r[4]) for r in rows_of(J.graph_genotypes(spark, d)) if r[0] == ">1>4"} == {("alt1#0#chrI", 1), ("alt3#0#chrI", 0)}
