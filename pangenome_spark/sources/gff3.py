@@ -29,8 +29,12 @@ def attribute_map(field: Column) -> Column:
     return F.map_from_entries(last_wins)
 
 
+def _file(d: DataFrame) -> list[str]:
+    return ["file"] if "file" in d.columns else []
+
+
 def _clean(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("line_no").cast("long").alias("line_no"),
+    return lines.select(*_file(lines), F.col("line_no").cast("long").alias("line_no"),
                         F.regexp_replace("text", "\r$", "").alias("t"))
 
 
@@ -50,7 +54,7 @@ def _typed(d: DataFrame) -> DataFrame:
 
     attrs = attribute_map(field(9))
     return d.select(
-        "line_no",
+        *_file(d), "line_no",
         field(1).alias("contig"), field(2).alias("source"), field(3).alias("type"),
         (field(4).try_cast("long") - 1).alias("start"), field(5).try_cast("long").alias("end"),
         _dot_null(field(6)).try_cast("double").alias("score"),
@@ -69,19 +73,19 @@ def _valid(d: DataFrame) -> Column:
     return (d["_nf"] == 9) & d["start"].isNotNull() & d["end"].isNotNull()
 
 
-def parse_features(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Typed features, one per well-formed data line (repeated lines included)."""
+def parse_features(lines: DataFrame, keep_raw: bool = False, with_file: bool = False) -> DataFrame:
+    """Typed features, one per well-formed data line (repeated lines included), ``with_file`` after their ``file``."""
     d = _typed(_data_lines(lines))
     d = d.filter(_valid(d))
-    cols = list(FEATURE_COLUMNS) + (["score_field", "phase_field", "attr_field", "text"] if keep_raw else [])
+    cols = ["file"] * with_file + list(FEATURE_COLUMNS) + (["score_field", "phase_field", "attr_field", "text"] if keep_raw else [])
     return d.select(*cols)
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that are not features: line_no, text, reason (field_count or coordinates)."""
+def quarantined_lines(lines: DataFrame, with_file: bool = False) -> DataFrame:
+    """Data lines that are not features: line_no, text, reason (field_count or coordinates), ``with_file`` after their ``file``."""
     d = _typed(_data_lines(lines))
     return d.filter(~_valid(d)).select(
-        "line_no", "text",
+        *["file"] * with_file, "line_no", "text",
         F.when(d["_nf"] != 9, F.lit("field_count")).otherwise(F.lit("coordinates")).alias("reason"))
 
 
