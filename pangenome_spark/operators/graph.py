@@ -16,14 +16,14 @@ def canonical_links(links: DataFrame) -> DataFrame:
 
 
 def step_pairs(steps: DataFrame) -> DataFrame:
-    """Consecutive steps of each path, as (path_name, step_idx, a, ra, b, rb).
+    """Consecutive steps of each path, as (path_name, seq_start, step_idx, a, ra, b, rb).
 
-    A self-join on ``step_idx + 1`` instead of ``lead()`` keeps long paths spread over many tasks.
+    A contig given in several pieces has one path per ``seq_start``. A self-join on ``step_idx + 1`` instead of ``lead()`` keeps long paths spread over many tasks.
     """
-    a = steps.select("path_name", "step_idx", F.col("node_id").alias("a"), F.col("is_rev").alias("ra"))
-    b = steps.select("path_name", (F.col("step_idx") - 1).alias("step_idx"), F.col("node_id").alias("b"),
+    a = steps.select("path_name", "seq_start", "step_idx", F.col("node_id").alias("a"), F.col("is_rev").alias("ra"))
+    b = steps.select("path_name", "seq_start", (F.col("step_idx") - 1).alias("step_idx"), F.col("node_id").alias("b"),
                      F.col("is_rev").alias("rb"))
-    return a.join(b, ["path_name", "step_idx"])
+    return a.join(b, ["path_name", "seq_start", "step_idx"])
 
 
 def derive_edges(steps: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def validate(graph: Graph, steps: DataFrame) -> DataFrame:
     missing_edge = (walked.join(links, list(EDGE_COLUMNS), "left_anti")
                     .select(F.lit("missing_edge").alias("kind"), "path_name", "step_idx",
                             F.lit(None).cast("long").alias("node_id")))
-    lengths = (steps.join(nodes, "node_id", "left").groupBy("path_name")
+    lengths = (steps.join(nodes, "node_id", "left").groupBy("path_name", "seq_start")
                .agg(F.sum(F.coalesce(F.col("len"), F.lit(0))).alias("spelled")))
-    declared = graph.walks.select("path_name", (F.col("seq_end") - F.col("seq_start")).alias("declared"))
-    bad_length = (declared.join(lengths, "path_name", "left")
+    declared = graph.walks.select("path_name", "seq_start", (F.col("seq_end") - F.col("seq_start")).alias("declared"))
+    bad_length = (declared.join(lengths, ["path_name", "seq_start"], "left")
                   .filter(F.coalesce(F.col("spelled"), F.lit(0)) != F.col("declared"))
                   .select(F.lit("bad_length").alias("kind"), "path_name", F.lit(None).cast("long").alias("step_idx"),
                           F.lit(None).cast("long").alias("node_id")))

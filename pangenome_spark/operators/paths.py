@@ -39,7 +39,7 @@ def step_offsets(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     chromosome-length path is spread over many tasks).
     """
     with_len = steps.join(nodes.select("node_id", "len"), "node_id", "left")
-    d = running_aggregate(with_len, ["path_name"], "step_idx", F.coalesce(F.col("len"), F.lit(0)),
+    d = running_aggregate(with_len, ["path_name", "seq_start"], "step_idx", F.coalesce(F.col("len"), F.lit(0)),
                           "_before", "sum", inclusive=False)
     return (d.withColumn("start", F.col("seq_start") + F.col("_before"))
             .withColumn("end", F.col("start") + F.col("len"))
