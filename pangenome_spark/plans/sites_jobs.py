@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pangenome_spark.operators import sites as S
+from pangenome_spark.operators.coding import allele_changes, coding_transcripts, consequences
 from pangenome_spark.operators.intervals import interval_join
-from pangenome_spark.operators.paths import graph_steps
-from pangenome_spark.sources.gff3 import unique_features
+from pangenome_spark.operators.paths import graph_steps, path_tiles, step_offsets, walk_steps
+from pangenome_spark.session import materialize
+from pangenome_spark.sources.gff3 import parse_features, unique_features
 from pangenome_spark.sources.gfa import graph_from_tables
 from pangenome_spark.sources.tables import read_table
 
@@ -70,6 +72,17 @@ def feature_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                     S.variant_kind(F.col("seq"), F.col("ref"), snv_mnv=False).alias("kind"))
 
 
+def coding_consequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alternative allele does to the proteins of the annotated transcripts: synonymous, missense, nonsense,
+    inframe_indel, frameshift, or boundary where it reaches over a coding interval's end."""
+    g, alleles, _ = _sites(spark, data_dir)
+    ref = g.walks.filter((F.col("genome") == S.REFERENCE) & (F.col("haplotype") == 0))
+    tiles = path_tiles(step_offsets(walk_steps(ref), g.nodes), g.nodes).join(ref.select("path_name", "contig"), "path_name")
+    tiles = materialize(tiles.select(F.col("contig").alias("path_name"), "start", "seq"))
+    transcripts = materialize(coding_transcripts(parse_features(read_table(spark, data_dir, "gff_lines")), tiles))
+    return consequences(allele_changes(alleles), transcripts)
+
+
 def graph_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the graph VCF with their file order: ``section`` (0 format line, 1 contig lines, 2 FORMAT,
     3 column header, 4 records), then contig and pos."""
