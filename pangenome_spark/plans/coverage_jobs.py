@@ -12,6 +12,7 @@ from pangenome_spark.operators.annotation import feature_pieces
 from pangenome_spark.operators.intervals import interval_join
 from pangenome_spark.operators.pairwise import for_each
 from pangenome_spark.operators.paths import step_offsets, walk_steps
+from pangenome_spark.operators.population import principal_components
 from pangenome_spark.session import materialize
 from pangenome_spark.sources.gff3 import unique_features
 from pangenome_spark.sources.gfa import graph_from_tables, nodes_from_segments
@@ -182,6 +183,12 @@ def sample_genome_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.withColumn("rank", F.row_number().over(best_first))
 
 
+def sample_population_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal components of the cohort's genotypes, which show its structure and outlying samples."""
+    _, support = _support(spark, data_dir)
+    return principal_components(C.genotype(support), _samples(_alignments(spark, data_dir)))
+
+
 def site_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allele counts and frequencies per site over called genotypes."""
     alleles, support = _support(spark, data_dir)
