@@ -72,7 +72,7 @@ _PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)}) )*"
 _NAMES = re.compile(rf"(?<!\w)(?:(?:{_TITLE})+(?P<name>{_PARTICLE}{_NAME}(?:[ -]{_PARTICLE}{_NAME})*)"
                     rf"|(?i:{'|'.join(CUES)})[:,]?\s{{1,2}}(?P<announced>{_NAME}(?:[ -]{_PARTICLE}{_NAME})+)"
                     r"|(?:mr|mrs|ms|dr|prof)\. (?!(?:and|or|the|on|at|in|to|is|was|of|for|with|by|from|has|had|will)\b)(?P<small>[a-zà-ÿ]{2,} [a-zà-ÿ]{2,}))")
-_ANNOUNCES = re.compile("|".join((*TITLES, *(t.upper() for t in TITLES), *(rf"(?i:{cue})" for cue in CUES), r"(?:mr|mrs|ms|dr|prof)\.")))
+_TITLES_SEEN = (*TITLES, *(t.upper() for t in TITLES), "mr.", "mrs.", "ms.", "dr.", "prof.")
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 47_482
 _WORD = re.compile(r"[^\W\d_]+")
 _KINDS = tuple(k for k in _NUMBERS.groupindex if k not in ("gap", "dot"))
@@ -282,7 +282,9 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
             kind = next(k for k in _KINDS if m[k] is not None)
             if _is_valid(kind, m[kind]):
                 found.append(("secret" if kind == "assigned" else kind, *m.span(kind)))
-    if _ANNOUNCES.search(text):
+    # most texts announce no name, and looking for plain strings is much faster than the pattern
+    lowered = text.lower()
+    if any(title in text for title in _TITLES_SEEN) or any(cue in lowered for cue in CUES):
         found += [("name", *m.span(m.lastgroup)) for m in _NAMES.finditer(text)]
     out: list[tuple[str, int, int]] = []
     for item in sorted(found, key=lambda x: x[1:]):
