@@ -8,6 +8,8 @@ ordered work per (sample, node) is bounded by the node's length however deep the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ def counted_alignments(alignments: DataFrame, min_mapq: int = 0) -> DataFrame:
             .dropDuplicates())
 
 
-def alignment_node_spans(counted: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per alignment step: sample_id, node_id, node_start, node_end (covered forward node range)
-    and mm (mismatched node positions inside it). Alignments without offsets place no bases."""
+def alignment_node_spans(counted: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per alignment step: sample_id, node_id, node_start, node_end (covered forward node range),
+    mm (mismatched node positions inside it) and the alignment's columns ``keep``. Alignments without offsets place no bases."""
     # steps travel with a 128-bit key of their alignment instead of its walk and mismatches; hashing the
     # columns themselves would give a null and an empty list the same key, so their text is hashed
     keys = ["key_a", "key_b"]
@@ -39,7 +41,7 @@ def alignment_node_spans(counted: DataFrame, nodes: DataFrame) -> DataFrame:
     steps = steps.join(nodes.select("node_id", "len"), "node_id", "left").withColumn("len", F.coalesce("len", F.lit(0)))
     w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     steps = (steps.withColumn("o", F.coalesce(F.sum("len").over(w), F.lit(0)))
-             .join(placed.select(*keys, "sample_id", "walk_start", "walk_end", "mismatches"), keys))
+             .join(placed.select(*keys, "sample_id", "walk_start", "walk_end", "mismatches", *keep), keys))
     lo = F.greatest(F.col("walk_start"), F.col("o"))
     hi = F.least(F.col("walk_end"), F.col("o") + F.col("len"))
     d = steps.withColumn("lo", lo).withColumn("hi", hi).filter(F.col("hi") > F.col("lo"))
@@ -52,7 +54,7 @@ def alignment_node_spans(counted: DataFrame, nodes: DataFrame) -> DataFrame:
         F.when(F.col("is_rev"), F.col("o") + F.col("len") - F.col("hi")).otherwise(F.col("lo") - F.col("o")).alias("node_start"),
         F.when(F.col("is_rev"), F.col("o") + F.col("len") - F.col("lo")).otherwise(F.col("hi") - F.col("o")).alias("node_end"),
         to_node.alias("mm"),
-        (F.col("hi") - F.col("lo")).alias("bases"))
+        (F.col("hi") - F.col("lo")).alias("bases"), *keep)
 
 
 def depth_runs(spans: DataFrame) -> DataFrame:

@@ -32,41 +32,39 @@ def centred_dosages(genotypes: DataFrame) -> DataFrame:
 
 
 def summed_products(values: DataFrame, block: int = BLOCK) -> DataFrame:
-    """i, j, product: for each pair of columns ``i`` and ``j``, the sum of ``x`` times ``x`` over all rows.
+    """kind, i, j, product: for each pair of columns ``i`` and ``j``, the sum of ``x`` times ``x`` over all rows of a kind.
 
-    ``values`` holds row, i and x. A task holds one ``block`` by ``block`` part of the result at a time.
+    ``values`` holds kind (text), row, i and x. A task holds one ``block`` by ``block`` part of the result at a time.
     """
     part = lambda c: F.floor(c / block)
-    rows = values.groupBy("row", part(F.col("i")).alias("part")).agg(F.collect_list(F.struct("i", "x")).alias("v"))
-    a, b = (rows.select("row", F.col("part").alias(c), F.col("v").alias(f"v{c}")) for c in "ab")
-    both = a.join(b, "row").filter("a <= b").select("a", "b", "va", "vb")
+    rows = values.groupBy("kind", "row", part(F.col("i")).alias("part")).agg(F.collect_list(F.struct("i", "x")).alias("v"))
+    a, b = (rows.select("kind", "row", F.col("part").alias(c), F.col("v.i").alias(f"i{c}"), F.col("v.x").alias(f"x{c}")) for c in "ab")
+    both = a.join(b, ["kind", "row"]).filter("a <= b").drop("row")
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, total = None, None
 
         def finished() -> pd.DataFrame:
             i, j = np.nonzero(total)
-            return pd.DataFrame({"i": i + current[0] * block, "j": j + current[1] * block, "product": total[i, j]})
+            return pd.DataFrame({"kind": current[0], "i": i + current[1] * block, "j": j + current[2] * block, "product": total[i, j]})
 
-        def dense(lists: pd.Series, first: int) -> np.ndarray:
-            x = np.zeros((len(lists), block))
-            for k, entries in enumerate(lists):
-                for e in entries:
-                    x[k, e["i"] - first] = e["x"]
+        def dense(columns: pd.Series, values: pd.Series, first: int) -> np.ndarray:
+            x = np.zeros((len(columns), block))
+            x[np.repeat(np.arange(len(columns)), columns.map(len)), np.concatenate(columns.to_list()) - first] = np.concatenate(values.to_list())
             return x
 
         for batch in batches:
-            for key, of_part in batch.groupby(["a", "b"], sort=True):
+            for key, of_part in batch.groupby(["kind", "a", "b"], sort=True):
                 if key != current:
                     if current is not None:
                         yield finished()
                     current, total = key, np.zeros((block, block))
-                total += dense(of_part["va"], key[0] * block).T @ dense(of_part["vb"], key[1] * block)
+                total += dense(of_part["ia"], of_part["xa"], key[1] * block).T @ dense(of_part["ib"], of_part["xb"], key[2] * block)
         if current is not None:
             yield finished()
 
-    parts = both.sortWithinPartitions("a", "b").mapInPandas(add, "i long, j long, product double")
-    return parts.groupBy("i", "j").agg(F.sum("product").alias("product"))
+    parts = both.sortWithinPartitions("kind", "a", "b").mapInPandas(add, "kind string, i long, j long, product double")
+    return parts.groupBy("kind", "i", "j").agg(F.sum("product").alias("product"))
 
 
 def principal_components(genotypes: DataFrame, samples: DataFrame, components: int = 4) -> DataFrame:
@@ -76,7 +74,7 @@ def principal_components(genotypes: DataFrame, samples: DataFrame, components: i
     """
     ids = materialize(samples.select("sample_id").distinct().withColumn(
         "i", (F.row_number().over(Window.orderBy("sample_id")) - 1).cast("long")))
-    values = centred_dosages(genotypes).join(ids, "sample_id").select(F.col("site_id").alias("row"), "i", "x")
+    values = centred_dosages(genotypes).join(ids, "sample_id").select(F.lit("copies").alias("kind"), F.col("site_id").alias("row"), "i", "x")
     names = [r[0] for r in ids.orderBy("i").select("sample_id").collect()]
     matrix = np.zeros((len(names), len(names)))
     found = summed_products(values).toPandas()

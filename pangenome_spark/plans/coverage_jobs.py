@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pangenome_spark.operators import calling as C
 from pangenome_spark.operators import coverage as V
+from pangenome_spark.operators import expression
 from pangenome_spark.operators import sites as S
 from pangenome_spark.operators.annotation import feature_pieces
 from pangenome_spark.operators.intervals import interval_join
+from pangenome_spark.operators.kinship import sample_pairs
 from pangenome_spark.operators.pairwise import for_each
 from pangenome_spark.operators.paths import step_offsets, walk_steps
 from pangenome_spark.operators.population import principal_components
@@ -100,6 +102,16 @@ def gene_depth_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.coalesce(F.col("covered"), F.lit(0)) / length).alias("breadth"))
 
 
+def gene_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RNA-seq fragments and transcripts per million of every gene in every sample."""
+    g = graph_from_tables(spark, data_dir)
+    aln = _alignments(spark, data_dir)
+    src = g.walks.filter((F.col("genome") == S.REFERENCE) & (F.col("haplotype") == 0))
+    spans = V.alignment_node_spans(V.counted_alignments(aln), g.nodes, keep=["read_name"]).drop("mm", "bases")
+    return expression.gene_expression(unique_features(read_table(spark, data_dir, "gff_lines")), step_offsets(walk_steps(src), g.nodes),
+                                      spans, _samples(aln))
+
+
 def reference_window_depth(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Mean depth and covered bases per sample in fixed windows of the reference paths."""
     g = graph_from_tables(spark, data_dir)
@@ -189,6 +201,12 @@ def sample_population_structure(spark: SparkSession, data_dir: str) -> DataFrame
     return principal_components(C.genotype(support), _samples(_alignments(spark, data_dir)))
 
 
+def sample_kinship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness and kinship of every pair of samples, to find duplicates and relatives before a cohort is analysed."""
+    _, support = _support(spark, data_dir)
+    return sample_pairs(C.genotype(support), _samples(_alignments(spark, data_dir)))
+
+
 def site_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allele counts and frequencies per site over called genotypes."""
     alleles, support = _support(spark, data_dir)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pangenome_spark.operators import graph as G
+from pangenome_spark.operators import nonreference as NR
 from pangenome_spark.operators import pangenome as PG
+from pangenome_spark.operators.annotation import REFERENCE
 from pangenome_spark.operators.paths import path_tiles, step_offsets, walk_steps
-from pangenome_spark.sources.gfa import graph_from_tables
+from pangenome_spark.operators.region import cut_region
+from pangenome_spark.sources.gfa import Graph, graph_from_tables
 from pangenome_spark.sources.manifest import genome_order, parse_manifest
 from pangenome_spark.sources.tables import read_table
 
@@ -234,13 +237,12 @@ SELECT node_id, component, (count(*) OVER (PARTITION BY component))::BIGINT AS s
 """
 
 
-def graph_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_text_lines(g: Graph) -> DataFrame:
     """GFA 1.1 lines with their file order: record, line, then sort columns sec, s1, a, b, s2, c, d.
 
     The header comes first, then segments by node id, links by their canonical tuple (+ before -)
     and walks by sample, haplotype, contig and start.
     """
-    g = graph_from_tables(spark, data_dir)
 
     def orient(c: str):
         return F.when(F.col(c), F.lit("-")).otherwise(F.lit("+"))
@@ -252,7 +254,7 @@ def graph_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                 (s2 if s2 is not None else lit).cast("string").alias("s2"), (c if c is not None else lit).cast("long").alias("c"),
                 (d if d is not None else lit).cast("int").alias("d")]
 
-    header = spark.range(1).select(F.lit("H").alias("record"), F.lit("H\tVN:Z:1.1").alias("line"), *keys(0))
+    header = g.nodes.sparkSession.range(1).select(F.lit("H").alias("record"), F.lit("H\tVN:Z:1.1").alias("line"), *keys(0))
     segs = g.nodes.select(F.lit("S").alias("record"),
                           F.concat_ws("\t", F.lit("S"), F.col("node_id").cast("string"), "seq").alias("line"),
                           *keys(1, a=F.col("node_id")))
@@ -275,12 +277,35 @@ GFA_ORDER = ("sec", "s1", "a", "b", "s2", "c", "d")
 def write_graph_gfa(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the graph as one GFA 1.1 text file in the stated line order."""
     from pangenome_spark.sinks.text import write_lines
-    write_lines(graph_text_lines(spark, data_dir), path, GFA_ORDER)
+    write_lines(graph_text_lines(graph_from_tables(spark, data_dir)), path, GFA_ORDER)
 
 
 def export_graph_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph as GFA 1.1 lines: header, segments, distinct canonical links, walks."""
-    return graph_text_lines(spark, data_dir).select("record", "line")
+    return graph_text_lines(graph_from_tables(spark, data_dir)).select("record", "line")
+
+
+def region_graph(spark: SparkSession, data_dir: str, contig: str = "ctg0", start: int = 2000, end: int = 4000) -> Graph:
+    """The stored graph around the bases [start, end) of a reference contig."""
+    return cut_region(graph_from_tables(spark, data_dir), f"{REFERENCE}#0#{contig}", start, end)
+
+
+def extract_graph_region(spark: SparkSession, data_dir: str, contig: str = "ctg0", start: int = 2000, end: int = 4000) -> DataFrame:
+    """Every haplotype's way through a region of the reference, to view or analyse one locus."""
+    return region_graph(spark, data_dir, contig, start, end).walks.select(
+        F.col("genome").alias("sample"), F.col("haplotype").alias("hap"), F.col("contig").alias("seq_id"), "seq_start", "seq_end", "walk")
+
+
+def write_region_gfa(spark: SparkSession, data_dir: str, path: str, contig: str = "ctg0", start: int = 2000, end: int = 4000) -> None:
+    """Write a region's graph as one GFA 1.1 text."""
+    from pangenome_spark.sinks.text import write_lines
+    write_lines(graph_text_lines(region_graph(spark, data_dir, contig, start, end)), path, GFA_ORDER)
+
+
+def nonreference_sequences(spark: SparkSession, data_dir: str, min_bases: int = 50) -> DataFrame:
+    """Sequences that assembled genomes carry and the reference lacks, with their place and carriers."""
+    g = graph_from_tables(spark, data_dir)
+    return NR.nonreference_sequences(walk_steps(g.walks), g.nodes, min_bases)
 
 
 VALIDATE_SQL = f"""

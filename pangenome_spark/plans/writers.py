@@ -49,6 +49,24 @@ def write_presence_matrix(spark: SparkSession, data_dir: str, out: str) -> None:
     write_tsv(wide.repartition(1), out)
 
 
+def write_expression_matrix(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Tab-separated fragment counts, one row per gene in line order and one column per sample in name order."""
+    counts = coverage_jobs.gene_expression(spark, data_dir)
+    samples = sorted(r[0] for r in counts.select("sample_id").distinct().collect())
+    wide = counts.groupBy("line_no", "feature_id").pivot("sample_id", samples).agg(F.first("fragments"))
+    write_tsv(wide.repartition(1).sortWithinPartitions("line_no"), out)
+
+
+def write_nonreference_fasta(spark: SparkSession, data_dir: str, out: str, width: int = 80) -> None:
+    """One FASTA text of the sequences that the reference lacks, named by their digest, with place and carriers."""
+    found = graph_jobs.nonreference_sequences(spark, data_dir)
+    place = F.coalesce(F.concat_ws(":", "ref_contig", F.col("ref_pos").cast("string")), F.lit(""))
+    head = F.concat(F.lit(">"), F.sha2("seq", 256), F.lit(" place="), place, F.lit(" genomes="), F.array_join("genomes", ","))
+    rows = F.regexp_replace("seq", f"(.{{{width}}})(?=.)", "$1\n")
+    write_lines(found.select(F.concat_ws("\n", head, rows).alias("line"), "ref_contig", "ref_pos", F.sha2("seq", 256).alias("digest")), out,
+                ["ref_contig", "ref_pos", "digest"])
+
+
 def write_graph_report(spark: SparkSession, data_dir: str, out: str) -> None:
     """Statistics report and the path list sorted by name, as tab-separated files."""
     write_tsv(graph_jobs.graph_stats_report(spark, data_dir).repartition(1), f"{out}/stats")
