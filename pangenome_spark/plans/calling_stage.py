@@ -39,8 +39,7 @@ def run_calling_stage(spark: SparkSession, data_dir: str, out_dir: str, min_mapq
         def call(group: DataFrame) -> None:
             run = uuid.uuid4().hex
             depth = V.edge_coverage(aln.join(group, "sample_id", "left_semi"), min_mapq)
-            support = materialize(C.allele_support(edges, depth, group))
-            append_run(C.site_calls(C.genotype(support), alleles), run, f"{out_dir}/calls")
+            append_run(C.site_calls(C.genotype_sites(C.site_support(edges, depth)), alleles), run, f"{out_dir}/calls")
             commit(group, run, out_dir)
 
         failed = run_isolated(pending, call)

@@ -137,30 +137,30 @@ def reference_window_depth(spark: SparkSession, data_dir: str, window: int = WIN
                       F.coalesce(F.col("covered"), F.lit(0)).cast("long").alias("covered"))
 
 
-def _support(spark: SparkSession, data_dir: str):
-    g = graph_from_tables(spark, data_dir)
+def _support(spark: SparkSession, data_dir: str, every_sample: bool = False):
+    """The sites' alleles, and each sample's support for them where it has reads (everywhere with ``every_sample``)."""
     aln = _alignments(spark, data_dir)
-    alleles, calls, walks = S.variant_sites(g, with_walks=True)
-    depth = V.edge_coverage(aln)
-    support = materialize(C.allele_support(C.allele_edges(walks), depth, _samples(aln)))
-    return alleles, support
+    alleles, _, walks = S.variant_sites(graph_from_tables(spark, data_dir), with_walks=True)
+    edges = materialize(C.allele_edges(walks))
+    support = C.site_support(edges, V.edge_coverage(aln))
+    return alleles, C.for_every_sample(support, edges, _samples(aln)) if every_sample else support
 
 
 def allele_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read support per sample, site and allele from edge coverage over the allele's edges."""
-    _, support = _support(spark, data_dir)
-    return support
+    _, support = _support(spark, data_dir, every_sample=True)
+    return support.select("sample_id", "site_id", F.explode("al").alias("a")).select("sample_id", "site_id", "a.allele_idx", "a.support")
 
 
 def genotype_from_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most likely diploid genotype per sample and site with GT, AD, DP and GQ."""
-    _, support = _support(spark, data_dir)
-    return C.genotype(support)
+    _, support = _support(spark, data_dir, every_sample=True)
+    return C.genotype_sites(support)
 
 
 def _calls(spark: SparkSession, data_dir: str, keep_all: bool = False) -> DataFrame:
-    alleles, support = _support(spark, data_dir)
-    return C.site_calls(C.genotype(support), alleles, keep_all)
+    alleles, support = _support(spark, data_dir, every_sample=keep_all)
+    return C.site_calls(C.genotype_sites(support), alleles, keep_all)
 
 
 def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +179,8 @@ def sample_genome_match(spark: SparkSession, data_dir: str) -> DataFrame:
     g = graph_from_tables(spark, data_dir)
     aln = _alignments(spark, data_dir)
     alleles, carried, walks = S.variant_sites(g, with_walks=True)
-    support = C.allele_support(C.allele_edges(walks), V.edge_coverage(aln), _samples(aln))
-    called = C.genotype(support).filter(F.col("gt") != "./.").select(
+    support = C.site_support(materialize(C.allele_edges(walks)), V.edge_coverage(aln))
+    called = C.genotype_sites(support).filter(F.col("gt") != "./.").select(
         "sample_id", "site_id", F.split("gt", "/").cast("array<int>").alias("alleles"))
     entry = ["genome", "haplotype"]
     reference = (alleles.select("site_id").distinct()
@@ -198,19 +198,19 @@ def sample_genome_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_population_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal components of the cohort's genotypes, which show its structure and outlying samples."""
     _, support = _support(spark, data_dir)
-    return principal_components(C.genotype(support), _samples(_alignments(spark, data_dir)))
+    return principal_components(materialize(C.genotype_sites(support)), _samples(_alignments(spark, data_dir)))
 
 
 def sample_kinship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likeness and kinship of every pair of samples, to find duplicates and relatives before a cohort is analysed."""
     _, support = _support(spark, data_dir)
-    return sample_pairs(C.genotype(support), _samples(_alignments(spark, data_dir)))
+    return sample_pairs(materialize(C.genotype_sites(support)), _samples(_alignments(spark, data_dir)))
 
 
 def site_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allele counts and frequencies per site over called genotypes."""
     alleles, support = _support(spark, data_dir)
-    gts = C.genotype(support).filter(F.col("gt") != "./.")
+    gts = materialize(C.genotype_sites(support).filter(F.col("gt") != "./."))
     copies = (gts.select("site_id", F.explode(F.split("gt", "/")).alias("a"))
               .select("site_id", F.col("a").cast("int").alias("allele_idx")))
     ac = copies.groupBy("site_id", "allele_idx").agg(F.count(F.lit(1)).alias("ac"))
@@ -225,7 +225,7 @@ def sample_vcf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each sample's VCF with their file order (section, contig, pos)."""
     aln = _alignments(spark, data_dir)
     alleles, support = _support(spark, data_dir)
-    calls = C.site_calls(C.genotype(support), alleles)
+    calls = C.site_calls(C.genotype_sites(support), alleles)
     alleles_contigs = alleles.select("contig").distinct()
     fmt = ['##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
            '##FORMAT=<ID=AD,Number=R,Type=Integer,Description="Allelic depths">',

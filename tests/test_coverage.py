@@ -100,6 +100,22 @@ def test_golden_genotypes(spark, golden):
     assert [(r[1], r[3], r[4], r[5]) for r in calls] == [(">1>4", 5, "C", ("T",)), (">4>6", 9, "TCCA", ("T", "TTGG"))]
 
 
+def test_support_has_rows_only_where_samples_have_reads(spark):
+    # y's allele 2 has no edge of its own and shares one with allele 1
+    edges = [("x", 0, 1, 2, True), ("x", 1, 1, 3, True), ("x", 1, 3, 2, True),
+             ("y", 0, 5, 6, True), ("y", 1, 5, 7, False), ("y", 1, 7, 6, True), ("y", 2, 5, 7, False)]
+    edges = spark.createDataFrame([(s, a, u, False, v, False, p) for s, a, u, v, p in edges],
+                                  "site_id string, allele_idx int, src long, src_rev boolean, dst long, dst_rev boolean, private boolean")
+    depth = spark.createDataFrame([("a", 1, False, 2, False, 4), ("a", 1, False, 3, False, 2), ("b", 5, False, 7, False, 9), ("b", 7, False, 6, False, 3)],
+                                  "sample_id string, src long, src_rev boolean, dst long, dst_rev boolean, depth long")
+    support = C.site_support(edges, depth)
+    found = {(r.sample_id, r.site_id): [a.support for a in r.al] for r in support.collect()}
+    assert found == {("a", "x"): [4, 0], ("b", "y"): [0, 3, 6]}
+    samples = spark.createDataFrame([("a",), ("b",), ("c",)], "sample_id string")
+    every = {(r.sample_id, r.site_id): [a.support for a in r.al] for r in C.for_every_sample(support, edges, samples).collect()}
+    assert every == {(s, site): found.get((s, site), [0] * n) for s in "abc" for site, n in (("x", 2), ("y", 3))}
+
+
 def test_genotype_examples(spark):
     rows = [("s", "x", 0, 1), ("s", "x", 1, 2), ("s", "y", 0, 2), ("s", "y", 1, 2)]
     sup = spark.createDataFrame(rows, "sample_id string, site_id string, allele_idx int, support long")
