@@ -1,3 +1,5 @@
+import re
+
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -146,3 +148,22 @@ def test_alignments_that_differ_in_a_null_list_stay_apart(spark, golden, tmp_pat
     nodes = spark.read.parquet(f"{golden}/gfa_segments.parquet").selectExpr("node_id", "seq", "length(seq) AS len")
     runs = rows_of(V.base_coverage(spark.read.parquet(f"{d}/read_alignments.parquet"), nodes))
     assert [r[1:] for r in runs] == [(1, 0, 4, 2), (2, 0, 1, 2)]
+
+
+def _shuffled_by(df):
+    """What each shuffle of the plan deals rows out by."""
+    return re.findall(r"hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_support_is_summed_where_a_site_lies(spark):
+    edges = spark.createDataFrame([("s", 0, 1, False, 2, False, True), ("s", 1, 1, False, 3, False, True)],
+                                  "site_id string, allele_idx int, src long, src_rev boolean, dst long, dst_rev boolean, private boolean")
+    depth = spark.createDataFrame([("a", 1, False, 3, False, 7)], "sample_id string, src long, src_rev boolean, dst long, dst_rev boolean, depth long")
+    support = C.site_support(edges, depth)
+    assert not [keys for keys in _shuffled_by(support) if "sample_id" in keys]
+    assert [(r[0], r[1], [tuple(a) for a in r[2]]) for r in support.collect()] == [("a", "s", [(0, 0), (1, 7)])]
+
+
+def test_edge_counts_move_no_mismatches(spark, golden):
+    keys = _shuffled_by(J.edge_coverage(spark, golden))
+    assert keys and not [k for k in keys if "mismatches" in k or "read_name" in k]
