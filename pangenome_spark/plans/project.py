@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pangenome_spark.operators import samples as SM
 from pangenome_spark.plans import annotation_jobs, assembly_jobs, sample_jobs
+from pangenome_spark.session import scratch_path
 from pangenome_spark.sinks.table_store import TableStore
 from pangenome_spark.sources.fasta import MissingAssemblyError, contig_lengths
-from pangenome_spark.sources.fastq import fastq_records, quarantined_records, sheet_files
+from pangenome_spark.sources.fastq import fastq_records, quarantined_records, reads_from_records, sheet_files
 from pangenome_spark.sources.files import find_files, list_files, qualified, read_lines
 from pangenome_spark.sources.gff3 import parse_features, quarantined_lines
 from pangenome_spark.sources.manifest import parse_manifest
@@ -64,8 +65,11 @@ def load_project(spark: SparkSession, folder: str, out: str) -> DataFrame:
     store.save("features", annotation_jobs.parse_gff3(spark, out))
     store.save("malformed_features", quarantined_lines(gff_lines, with_file=True))
     store.save("samples", sample_jobs.load_sample_sheet(spark, out))
-    store.save("reads", sample_jobs.ingest_reads(spark, out))
-    records = fastq_records(fastq_lines)
+    # put together once for the reads, the malformed records and the counts
+    place = scratch_path(spark, "records")
+    fastq_records(fastq_lines, gapless=True).write.parquet(place)
+    records = spark.read.parquet(place)
+    store.save("reads", reads_from_records(records, F.broadcast(files)))
     store.save("malformed_reads", quarantined_records(records))
 
     count = F.count(F.lit(1)).alias("records")

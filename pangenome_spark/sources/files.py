@@ -59,7 +59,8 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
               .select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
-    return lines.join(splits, ["path", "split"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "text")
+    # a split is many megabytes of text, so its table is small; joined by a shuffle, all the text would move
+    return lines.join(F.broadcast(splits), ["path", "split"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "text")
 
 
 def read_lines(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
@@ -69,4 +70,4 @@ def read_lines(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame
     # both sides as plain paths: a local file is written file:/x by one reader and file:///x by the other
     key = F.regexp_replace("path", "^([a-z0-9]+):/*", "$1:/")
     lines = numbered_lines(spark, paths).withColumn("path", key)
-    return lines.join(found.withColumn("path", key), "path").select("file", "line_no", "text")
+    return lines.join(F.broadcast(found.withColumn("path", key)), "path").select("file", "line_no", "text")

@@ -10,7 +10,8 @@ from pangenome_spark.plans.project import discover_in_folder, load_project
 from pangenome_spark.sinks.named_files import write_named_files
 from pangenome_spark.sinks.table_store import TableStore
 from pangenome_spark.sources.fasta import MissingAssemblyError
-from pangenome_spark.sources.files import read_lines
+from pangenome_spark.sources.fastq import fastq_records
+from pangenome_spark.sources.files import numbered_lines, read_lines
 from tests.util import rows_of, write_tables
 
 FILES = {
@@ -102,3 +103,18 @@ def test_assemblies_cut_to_one_contig_read_back(spark, tmp_path):
     assert rows_of(assembly_jobs.prepare_assembly_subset(spark, d, "c1", str(out))) == [("HR1", "HR1_c1.fa.gz", 6), ("X8.1", "X8.1_c1.fa.gz", 5)]
     assert gzip.decompress((out / "HR1_c1.fa.gz").read_bytes()) == b">c1 first\nACgt\nAC\n"
     assert (out / "genomes.txt").read_text() == f"X8.1\t{out}/X8.1_c1.fa.gz\nHR1\t{out}/HR1_c1.fa.gz\n"
+
+
+def test_loading_moves_text_by_record_only(spark, tmp_path):
+    """Numbering a file's lines joins no text by a shuffle, and gapless lines give the same records as any others."""
+    # four records made up for the test; the last lacks its qualities
+    (tmp_path / "a.fq").write_text("".join(f"@r{i}\nACGT\n+\nIIII\n" for i in range(3)) + "@r3\nAC\n+\n")
+    lines = numbered_lines(spark, [str(tmp_path / "a.fq")]).withColumnRenamed("path", "file")
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+    found = rows_of(fastq_records(lines, gapless=True).orderBy("read_idx"))
+    assert len(found) == 4 and found == rows_of(fastq_records(lines).orderBy("read_idx"))
